@@ -40,15 +40,17 @@ def build_session(master: str | None = None, app_name: str = "fleetlens", conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The setting is read from the session (or the context's checkpoint folder);
-    a job that must store state refuses to run without it rather than fall
-    back to a local folder.
+    The setting is read from the session (or the context's checkpoint
+    folder). Only when neither is set does the job name one itself: a folder
+    under the session's warehouse directory, which on a cluster is shared
+    storage like the checkpoint folder. The choice is written back to the
+    session so every job of the session uses the same root.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; stateful jobs need a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, decimal.Decimal):
         return str(v.normalize()) if v == v else None
     if isinstance(v, dt.datetime):
@@ -44,9 +44,25 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
+def _sort_key(row):
+    return tuple((x is None, f"{x:.4g}" if isinstance(x, float) else str(x)) for x in row)
+
+
 def normalized_rows(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    return a == b
+
+
+def rows_match(got: list[tuple], expected: list[tuple]) -> bool:
+    if len(got) != len(expected):
+        return False
+    return all(len(g) == len(e) and all(_close(x, y) for x, y in zip(g, e)) for g, e in zip(got, expected))
 
 
 def spark_rows(df) -> list[tuple]:
@@ -64,7 +80,7 @@ def assert_same(df, con, sql: str) -> int:
     names, expected = duck_rows(con, sql)
     assert df.columns == names, (df.columns, names)
     got = spark_rows(df)
-    if got != expected:
+    if not rows_match(got, expected):
         missing = [r for r in expected if r not in set(got)][:5]
         extra = [r for r in got if r not in set(expected)][:5]
         raise AssertionError(
