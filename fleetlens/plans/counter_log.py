@@ -222,4 +222,3 @@ SELECT object_name, counter_name, instance_name,
        TRY_CAST(round(avg(average_value)::DECIMAL(38,10), 2) AS DECIMAL(20,2)) AS average_value
 FROM rollups GROUP BY object_name, counter_name, instance_name"""
 
-COUNTER_PROFILE_MATCH_SQL = None
