@@ -4,6 +4,7 @@ from fleetlens.functions.columns import (
     day_of,
     distinct_rows,
     guarded_div,
+    hour_start,
     major_version,
     name_key,
     rtrim_name,
@@ -15,6 +16,7 @@ __all__ = [
     "day_of",
     "distinct_rows",
     "guarded_div",
+    "hour_start",
     "major_version",
     "name_key",
     "rtrim_name",

@@ -54,9 +54,15 @@ def major_version(col: str | Column) -> Column:
 
 
 def day_of(col: str | Column) -> Column:
-    """UTC calendar date of an instant (the session time zone is UTC)."""
+    """UTC calendar date of an instant, whatever the session time zone."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.to_date(c)
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))
+
+
+def hour_start(col: str | Column) -> Column:
+    """The instant truncated to its UTC hour, whatever the session time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_seconds(F.floor(F.unix_seconds(c) / 3600) * 3600)
 
 
 def distinct_rows(df: DataFrame, *partition_cols: str) -> DataFrame:
