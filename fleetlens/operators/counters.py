@@ -196,12 +196,31 @@ def collect_counters(snapshots: DataFrame, servers: DataFrame, watched: list[tup
     A server's first collection only seeds state and emits nothing. Other
     counter types are dropped. Output columns are ``HISTORY_COLUMNS``;
     ``is_reset`` is NULL for gauges.
+
+    One pass: the watched rows (one scan, one de-duplication) meet the
+    server's collection times, one window per series carries the previous
+    reading, and a single projection yields the gauge value or the rate.
     """
     times = collection_times(snapshots)
-    watched_rows = select_counters(snapshots, servers, watched)
-    gauges = _gauges(watched_rows, times).withColumn("is_reset", F.lit(None).cast("boolean"))
-    rates = _rates(watched_rows, times).drop("elapsed_seconds")
-    return gauges.select(*HISTORY_COLUMNS).unionByName(rates.select(*HISTORY_COLUMNS))
+    rows = select_counters(snapshots, servers, watched).filter(F.col("cntr_type").isin(GAUGE, PER_SECOND))
+    w = Window.partitionBy(*SERIES).orderBy("collection_time")
+    elapsed = whole_seconds_between("previous_time", "collection_time")
+    is_rate = F.col("cntr_type") == PER_SECOND
+    rate = F.when(elapsed == 0, F.lit(None).cast(LongType())).otherwise(
+        F.expr("(cntr_value - _prev_value) div (unix_seconds(collection_time) - unix_seconds(previous_time))")
+    )
+    joined = (
+        rows.join(times, SNAP)
+        .withColumn("_prev_value", F.lag("cntr_value").over(w))
+        .withColumn("_prev_seen", F.lag("collection_time").over(w))
+        .filter(F.col("previous_time").isNotNull() & (~is_rate | (F.col("_prev_seen") == F.col("previous_time"))))
+    )
+    value = F.when(is_rate, rate).otherwise(F.col("cntr_value"))
+    return joined.select(
+        "server_id", "collection_time", "object_name", "counter_name", "instance_name",
+        value.alias("cntr_value"), "cntr_type",
+        F.when(is_rate, value < 0).alias("is_reset"),
+    )
 
 
 def suspect_condition(rules: list[tuple[str, str, int]] | None = None):
@@ -231,18 +250,24 @@ def suspect_context(history: DataFrame, rules: list[tuple[str, str, int]] | None
 
     One row per (suspect, reading of the same server and collection time),
     the suspect paired with itself included; the suspect's fields carry a
-    ``suspect_`` prefix. Both sides are keyed on the snapshot, so the join is
-    an equi-join on (server_id, collection_time): its fan-out is bounded by
-    one snapshot's readings times that snapshot's suspects.
+    ``suspect_`` prefix.
+
+    Plan: one window partitioned by the snapshot (server_id,
+    collection_time) gathers the snapshot's distinct suspects next to each
+    of its readings, and ``inline`` pairs them. The history is computed
+    once and shuffled once; a partition is one snapshot's readings, and the
+    fan-out is that snapshot's readings times its suspects.
     """
-    suspects = counter_suspects(history, rules).select(
-        *SNAP,
-        F.col("object_name").alias("suspect_object_name"),
-        F.col("counter_name").alias("suspect_counter_name"),
-        F.col("instance_name").alias("suspect_instance_name"),
-        F.col("cntr_value").alias("suspect_cntr_value"),
+    suspect = F.when(
+        suspect_condition(rules),
+        F.struct(
+            F.col("object_name").alias("suspect_object_name"),
+            F.col("counter_name").alias("suspect_counter_name"),
+            F.col("instance_name").alias("suspect_instance_name"),
+            F.col("cntr_value").alias("suspect_cntr_value"),
+        ),
     )
-    readings = history.select(
-        "server_id", "collection_time", "object_name", "counter_name", "instance_name", "cntr_value", "cntr_type"
+    readings = ["server_id", "collection_time", "object_name", "counter_name", "instance_name", "cntr_value", "cntr_type"]
+    return history.select(*readings, F.collect_set(suspect).over(Window.partitionBy(*SNAP)).alias("_suspects")).select(
+        *readings, F.inline("_suspects")
     )
-    return readings.join(suspects, SNAP)
