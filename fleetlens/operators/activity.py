@@ -65,17 +65,21 @@ def session_waits(waiting_tasks: DataFrame) -> DataFrame:
     )
 
 
-def _statement_sql(text: str, start: str, end: str) -> str:
+def _statement_sql(text: str, start: str, end: str, as_written: bool = False) -> str:
     s = f"(coalesce({start}, 0) div 2)"
     e = (
         f"(CASE WHEN {end} IS NULL OR {end} IN (0, -1) THEN length(rtrim({text})) ELSE {end} div 2 END)"
     )
+    if as_written:
+        # the original subtracts 1, not 0, for a statement at offset 0
+        length = f"({e} - (CASE WHEN {start} IS NULL OR {start} = 0 THEN 1 ELSE {start} div 2 END))"
+        return f"(CASE WHEN {length} <= 0 THEN '' ELSE substring({text}, {s} + 1, {length}) END)"
     return f"(CASE WHEN {e} - {s} <= 0 THEN '' ELSE substring({text}, {s} + 1, {e} - {s}) END)"
 
 
-def cut_statement(text: str, start: str, end: str) -> Column:
+def cut_statement(text: str, start: str, end: str, as_written: bool = False) -> Column:
     """Column form of the statement cut (see ``running_statements``)."""
-    return F.expr(_statement_sql(text, start, end))
+    return F.expr(_statement_sql(text, start, end, as_written))
 
 
 def xml_element(tag: str, body: Column) -> Column:
@@ -85,7 +89,7 @@ def xml_element(tag: str, body: Column) -> Column:
     )
 
 
-def running_statements(requests: DataFrame, sql_texts: DataFrame, tag: str = "sqlQuery") -> DataFrame:
+def running_statements(requests: DataFrame, sql_texts: DataFrame, tag: str = "sqlQuery", as_written: bool = False) -> DataFrame:
     """Each request's current statement and its XML element.
 
     Offsets count two bytes per character: S = start div 2 (NULL as 0); E is
@@ -94,10 +98,12 @@ def running_statements(requests: DataFrame, sql_texts: DataFrame, tag: str = "sq
     or '' when that is not positive. Characters are code points, so offsets
     drift after characters beyond the Basic Multilingual Plane. A request
     without text gets a NULL statement and an empty element.
+    ``as_written=True`` loses one more character for a statement at offset
+    0, as the original does.
     """
     texts = distinct_texts(sql_texts)
     stmt = F.when(F.col("text").isNull(), F.lit(None).cast("string")).otherwise(
-        cut_statement("text", "statement_start_offset", "statement_end_offset")
+        cut_statement("text", "statement_start_offset", "statement_end_offset", as_written)
     )
     return (
         requests.dropDuplicates()

@@ -243,12 +243,14 @@ def counter_ratio(
     rollups: DataFrame,
     numerator: tuple[str, str] = ("SQLServer:Access Methods", "Forwarded Records/sec"),
     denominator: tuple[str, str] = ("SQLServer:SQL Statistics", "Batch Requests/sec"),
+    as_written: bool = False,
 ) -> DataFrame:
     """Ratio of two counters' bucket averages on the same machine and time.
 
     Both sides are the instance-less rows of one counter; the join is on
     machine and time, so machines never pair with each other. A zero
-    denominator gives NULL.
+    denominator gives NULL. ``as_written=True`` joins on time alone, as the
+    original sample query does, so every machine pairs with every other.
     """
 
     def side(obj: str, ctr: str, name: str) -> DataFrame:
@@ -260,8 +262,10 @@ def counter_ratio(
 
     num = side(*numerator, "_num")
     den = side(*denominator, "_den")
+    if as_written:
+        den = den.drop("machine_name")
     return (
-        num.join(den, ["machine_name", "aggregation_time"])
+        num.join(den, ["aggregation_time"] if as_written else ["machine_name", "aggregation_time"])
         .select(
             "machine_name",
             "aggregation_time",

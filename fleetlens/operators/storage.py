@@ -50,34 +50,56 @@ def largest_indexes(index_stats: DataFrame, k: int = 50) -> DataFrame:
     )
 
 
-def compression_ratio(current: str, requested: str):
+def compression_ratio(current: str, requested: str, as_written: bool = False):
     """``100 * requested / current`` rounded half up to 4 places, as decimal(20,4).
 
     Computed in exact integer arithmetic on the KB counts; NULL when the
-    current size is 0, -1 (a failed estimate) or absent.
+    current size is 0, -1 (a failed estimate) or absent. ``as_written=True``
+    keeps the failed estimate's -1 / -1, which reads 100.
     """
-    scaled = F.expr(f"(CAST({requested} AS DECIMAL(38,0)) * 2000000 + {current}) div (2 * {current})")
+    num, den = (f"abs({requested})", f"abs({current})") if as_written else (requested, current)
+    scaled = F.expr(f"(CAST({num} AS DECIMAL(38,0)) * 2000000 + {den}) div (2 * {den})")
     value = (scaled.cast("decimal(24,0)") / F.lit(10000)).cast("decimal(20,4)")
-    return F.when(F.col(current).isNull() | F.col(current).isin(0, -1), F.lit(None).cast("decimal(20,4)")).otherwise(value)
+    excluded = F.col(current).isin(0) if as_written else F.col(current).isin(0, -1)
+    return F.when(F.col(current).isNull() | excluded, F.lit(None).cast("decimal(20,4)")).otherwise(value)
 
 
-def read_write_percentage():
-    """``100 * (seeks + scans + lookups) div updates``; 100 without updates; NULL without usage."""
+def read_write_percentage(as_written: bool = False):
+    """``100 * (seeks + scans + lookups) div updates``; 100 without updates; NULL without usage.
+
+    ``as_written=True`` gives the original's unparenthesized
+    ``seeks + scans + lookups div updates``.
+    """
     reads = "(user_seeks + user_scans + user_lookups)"
+    formula = "user_seeks + user_scans + (user_lookups div user_updates)" if as_written else f"100 * {reads} div user_updates"
     return (
         F.when(F.col("user_updates").isNull(), F.lit(None).cast("long"))
         .when(F.col("user_updates") == 0, F.lit(100).cast("long"))
-        .otherwise(F.expr(f"100 * {reads} div user_updates"))
+        .otherwise(F.expr(formula))
     )
 
 
-def compression_report(index_stats: DataFrame, k: int = 50) -> DataFrame:
+def compression_ratios(estimates: DataFrame, as_written: bool = False) -> DataFrame:
+    """Add ``estimate_failed`` and ``compression_ratio`` to rows carrying
+    ``current_kb`` and ``requested_kb`` (NULL sizes: no estimate)."""
+    return estimates.withColumn("estimate_failed", F.col("current_kb") == -1).withColumn(
+        "compression_ratio", compression_ratio("current_kb", "requested_kb", as_written)
+    )
+
+
+def index_read_write(usage: DataFrame, as_written: bool = False) -> DataFrame:
+    """Add ``read_to_write_percentage`` to rows carrying the usage counts."""
+    return usage.withColumn("read_to_write_percentage", read_write_percentage(as_written))
+
+
+def compression_report(index_stats: DataFrame, k: int = 50, as_written: bool = False) -> DataFrame:
     """Each partition of the ``k`` largest indexes per database snapshot with
     its compression estimate and read-to-write usage.
 
     The estimate comes with each partition row; a failed estimate (all -1)
     keeps its -1 sizes with ``estimate_failed`` set and a NULL ratio. Usage
     is the index's own usage counts (NULL without a usage row).
+    ``as_written=True`` applies the original ratio and usage formulas.
     """
     top = largest_indexes(index_stats, k).select(*INDEX)
     parts = leaf_rows(index_stats).join(top, INDEX, "left_semi")
@@ -95,9 +117,9 @@ def compression_report(index_stats: DataFrame, k: int = 50) -> DataFrame:
         *INDEX, "partition_number", "object_name", "schema_name", "compression_type", "current_kb",
         "requested_kb", "sample_current_kb", "sample_requested_kb",
         (F.col("current_kb") == -1).alias("estimate_failed"),
-        compression_ratio("current_kb", "requested_kb").alias("compression_ratio"),
+        compression_ratio("current_kb", "requested_kb", as_written).alias("compression_ratio"),
         "user_seeks", "user_scans", "user_lookups", "user_updates",
-        read_write_percentage().alias("read_to_write_percentage"),
+        read_write_percentage(as_written).alias("read_to_write_percentage"),
     )
 
 

@@ -411,3 +411,39 @@ def test_notebook_scrub_keeps_unknown_fields(spark):
     assert got["properties"]["metadata"]["synapse_widget"] == {"state": {}, "version": "1"}
     assert got["properties"]["cells"] == [{"id": "c1", "outputs": [], "source": ["x"]}]
     assert G.scrub_notebooks(once).first().document == once.first().document
+
+
+def test_as_written_switches(spark):
+    """The original formulas, kept behind ``as_written``."""
+    m = FIO.file_io_metrics(file_rows(spark, [(0, 0, 2, 0, 1024, 0, 0)]), empty_inventory(spark), as_written=True).first()
+    assert m.avg_bytes_per_write == 0
+    rows = file_rows(spark, [(0, 10, 0, 0, 0, 20, 0), (10, 20, 0, 0, 0, 100, 0)])
+    d = FIO.file_io_intervals(FIO.file_io_metrics(rows, empty_inventory(spark)), as_written=True).first()
+    assert (d.read_latency_delta_ms, d.read_latency_ms) == (0, 5)
+    texts = spark.createDataFrame([("0x1", "SELECT 1")], schemas.SQL_TEXTS)
+    req = spark.createDataFrame([(1, T0, 51, 0, "r", "S", 0, "0x1", None, 0, -1, 1, 1, 1, 1, 1, 1)], schemas.REQUESTS)
+    assert A.running_statements(req, texts, as_written=True).first().statement_text == "SELECT "
+
+    def est(c, r):
+        return ("PAGE", c, r, c, r)
+
+    rows = [(3, 1, 1, 10, 10, 1.0, 1, 1, 10, 5, 9, 4, est(-1, -1))]
+    out = Z.compression_report(index_rows(spark, rows), as_written=True).first()
+    assert (str(out.compression_ratio), out.read_to_write_percentage) == ("100.0000", 17)
+    rr = [("A", T0, "SQLServer:Access Methods", "Forwarded Records/sec", None, 1.0, 1.0, 10.0, 1),
+          ("B", T0, "SQLServer:SQL Statistics", "Batch Requests/sec", None, 1.0, 1.0, 5.0, 1),
+          ("A", T0, "SQLServer:SQL Statistics", "Batch Requests/sec", None, 1.0, 1.0, 2.0, 1)]
+    assert sorted(r.ratio for r in L.counter_ratio(rollup_rows(spark, rr), as_written=True).collect()) == [2.0, 5.0]
+
+
+def test_wide_csv_counter_log(spark, tmp_path):
+    from fleetlens.sources.counter_log import read_counter_log
+
+    # made-up collector export: a time column, two counter paths, one blank reading
+    header = '"(PDH-CSV 4.0) (Coordinated Universal Time)(0)",' + r'"\\H1\Memory\Available MBytes","\\H1\PhysicalDisk(0 C:)\Avg. Disk sec/Read"'
+    (tmp_path / "log.csv").write_text(header + "\n" + '"03/02/2026 00:00:10.123","2048"," "' + "\n")
+    rows = read_counter_log(spark, str(tmp_path / "log.csv")).collect()
+    assert sorted((r.path, r.value) for r in rows) == [
+        (r"\\H1\Memory\Available MBytes", "2048"), (r"\\H1\PhysicalDisk(0 C:)\Avg. Disk sec/Read", " ")]
+    good, _ = L.parse_counter_log(spark.createDataFrame(rows))
+    assert sorted(r.value for r in good.collect() if r.value is not None) == [2048.0]
