@@ -71,7 +71,7 @@ def _statement_sql(text: str, start: str, end: str, as_written: bool = False) ->
         f"(CASE WHEN {end} IS NULL OR {end} IN (0, -1) THEN length(rtrim({text})) ELSE {end} div 2 END)"
     )
     if as_written:
-        # the original subtracts 1, not 0, for a statement at offset 0
+        # the legacy cut subtracts 1, not 0, for a statement at offset 0
         length = f"({e} - (CASE WHEN {start} IS NULL OR {start} = 0 THEN 1 ELSE {start} div 2 END))"
         return f"(CASE WHEN {length} <= 0 THEN '' ELSE substring({text}, {s} + 1, {length}) END)"
     return f"(CASE WHEN {e} - {s} <= 0 THEN '' ELSE substring({text}, {s} + 1, {e} - {s}) END)"
@@ -99,7 +99,7 @@ def running_statements(requests: DataFrame, sql_texts: DataFrame, tag: str = "sq
     drift after characters beyond the Basic Multilingual Plane. A request
     without text gets a NULL statement and an empty element.
     ``as_written=True`` loses one more character for a statement at offset
-    0, as the original does.
+    0, matching legacy reports.
     """
     texts = distinct_texts(sql_texts)
     stmt = F.when(F.col("text").isNull(), F.lit(None).cast("string")).otherwise(

@@ -249,8 +249,8 @@ def counter_ratio(
 
     Both sides are the instance-less rows of one counter; the join is on
     machine and time, so machines never pair with each other. A zero
-    denominator gives NULL. ``as_written=True`` joins on time alone, as the
-    original sample query does, so every machine pairs with every other.
+    denominator gives NULL. ``as_written=True`` joins on time alone, like the
+    legacy report, so every machine pairs with every other.
     """
 
     def side(obj: str, ctr: str, name: str) -> DataFrame:

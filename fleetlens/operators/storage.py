@@ -67,7 +67,7 @@ def compression_ratio(current: str, requested: str, as_written: bool = False):
 def read_write_percentage(as_written: bool = False):
     """``100 * (seeks + scans + lookups) div updates``; 100 without updates; NULL without usage.
 
-    ``as_written=True`` gives the original's unparenthesized
+    ``as_written=True`` gives the legacy report's unparenthesized
     ``seeks + scans + lookups div updates``.
     """
     reads = "(user_seeks + user_scans + user_lookups)"
@@ -99,7 +99,8 @@ def compression_report(index_stats: DataFrame, k: int = 50, as_written: bool = F
     The estimate comes with each partition row; a failed estimate (all -1)
     keeps its -1 sizes with ``estimate_failed`` set and a NULL ratio. Usage
     is the index's own usage counts (NULL without a usage row).
-    ``as_written=True`` applies the original ratio and usage formulas.
+    ``as_written=True`` applies the legacy report's ratio and usage formulas,
+    for comparing with reports produced before.
     """
     top = largest_indexes(index_stats, k).select(*INDEX)
     parts = leaf_rows(index_stats).join(top, INDEX, "left_semi")

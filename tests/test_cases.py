@@ -414,7 +414,7 @@ def test_notebook_scrub_keeps_unknown_fields(spark):
 
 
 def test_as_written_switches(spark):
-    """The original formulas, kept behind ``as_written``."""
+    """The legacy formulas, kept behind ``as_written``."""
     m = FIO.file_io_metrics(file_rows(spark, [(0, 0, 2, 0, 1024, 0, 0)]), empty_inventory(spark), as_written=True).first()
     assert m.avg_bytes_per_write == 0
     rows = file_rows(spark, [(0, 10, 0, 0, 0, 20, 0), (10, 20, 0, 0, 0, 100, 0)])
