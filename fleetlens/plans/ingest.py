@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -62,10 +64,19 @@ def ingest_snapshot(spark: SparkSession, view: str, path: str, servers: DataFram
     return (view, read, rejected, read - rejected - written, written)
 
 
-def run_snapshot_ingest(spark: SparkSession, tables_dir: str, target_root: str, views: list[str] | None = None) -> DataFrame:
-    """Ingest every snapshot view of an export folder; one statistics row per view."""
+def run_snapshot_ingest(
+    spark: SparkSession, tables_dir: str, target_root: str, views: list[str] | None = None, parallel: int = 4
+) -> DataFrame:
+    """Ingest every snapshot view of an export folder; one statistics row per view.
+
+    The views are independent, so their jobs are submitted from a few
+    threads at once and share the cluster instead of running one after
+    another.
+    """
     servers = table(spark, tables_dir, "servers")
-    stats = [ingest_snapshot(spark, v, table_path(tables_dir, v), servers, target_root) for v in views or INGEST_TABLES]
+    views = views or INGEST_TABLES
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(views)))) as pool:
+        stats = list(pool.map(lambda v: ingest_snapshot(spark, v, table_path(tables_dir, v), servers, target_root), views))
     return spark.createDataFrame(stats, STATS_SCHEMA)
 
 
