@@ -21,19 +21,33 @@ def request_statements(requests: DataFrame, sql_texts: DataFrame) -> DataFrame:
 def top_statements_by_cpu(requests: DataFrame, sql_texts: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` statements with the most CPU over all snapshots.
 
-    Grouped by the statement exactly as cut; the top ``k`` is a
-    ``TakeOrderedAndProject`` (per-partition top-k, then a final merge), and
-    the rank is numbered over those ``k`` rows only.
+    Requests are first aggregated per (server, handle, offsets), a small key,
+    so the batch texts (up to tens of kilobytes each) are joined and cut
+    once per distinct statement position rather than per request row; only
+    then are positions grouped by the statement exactly as cut. The top
+    ``k`` is a ``TakeOrderedAndProject`` (per-partition top-k, then a final
+    merge), and the rank is numbered over those ``k`` rows only.
     """
+    position = ["server_id", "sql_handle", "statement_start_offset", "statement_end_offset"]
+    per_position = (
+        requests.dropDuplicates()
+        .groupBy(*position)
+        .agg(
+            F.sum("cpu_time").alias("_cpu"),
+            F.count(F.lit(1)).alias("_n"),
+            F.max("total_elapsed_time").alias("_elapsed"),
+        )
+    )
+    stmt = cut_statement("text", "statement_start_offset", "statement_end_offset")
     grouped = (
-        request_statements(requests, sql_texts)
-        .filter(F.col("statement_text").isNotNull())
+        per_position.join(distinct_texts(sql_texts), "sql_handle")
+        .withColumn("statement_text", stmt)
         .groupBy("statement_text")
         .agg(
-            F.sum("cpu_time").alias("total_cpu_ms"),
-            F.count(F.lit(1)).alias("observations"),
+            F.sum("_cpu").alias("total_cpu_ms"),
+            F.sum("_n").alias("observations"),
             F.count_distinct("server_id").alias("servers"),
-            F.max("total_elapsed_time").alias("max_elapsed_ms"),
+            F.max("_elapsed").alias("max_elapsed_ms"),
         )
     )
     order = [F.desc("total_cpu_ms"), F.asc("statement_text")]
