@@ -210,3 +210,36 @@ def io_latency_percentiles(file_stats: DataFrame, accuracy: int = 10000) -> Data
         )
         .select("drive", "day", "intervals", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p95"), F.col("_p")[2].alias("p99"))
     )
+
+
+def database_size_daily(file_stats: DataFrame, server_databases: DataFrame) -> DataFrame:
+    """Daily data and log size of every database, with growth over the day before.
+
+    A day's figures come from the database's last file snapshot of that UTC
+    day: data files (every file but the log, file_id 2) and the log, in MB,
+    and the number of files. ``growth_mb`` is the change of the total since
+    the database's previous day with a snapshot (NULL on its first day).
+    Sizes are summed per snapshot first, so the per-day pick and the window
+    run over one row per database snapshot.
+    """
+    per_snap = file_stats.dropDuplicates().groupBy("server_id", "database_id", "collection_time").agg(
+        (F.sum(F.when(F.col("file_id") != 2, F.col("size_on_disk_bytes"))) / 1048576).alias("data_mb"),
+        (F.sum(F.when(F.col("file_id") == 2, F.col("size_on_disk_bytes"))) / 1048576).alias("log_mb"),
+        F.count(F.lit(1)).alias("files"),
+    )
+    per_day = per_snap.groupBy("server_id", "database_id", day_of("collection_time").alias("day")).agg(
+        F.max_by(F.struct("collection_time", "data_mb", "log_mb", "files"), "collection_time").alias("_last")
+    )
+    total = F.coalesce(F.col("_last.data_mb"), F.lit(0.0)) + F.coalesce(F.col("_last.log_mb"), F.lit(0.0))
+    w = Window.partitionBy("server_id", "database_id").orderBy("day")
+    return (
+        per_day.withColumn("total_mb", total)
+        .withColumn("growth_mb", F.col("total_mb") - F.lag("total_mb").over(w))
+        .join(database_names(server_databases), ["server_id", "database_id"], "left")
+        .select(
+            "server_id", "database_id", "db", "day",
+            F.col("_last.collection_time").alias("snapshot_time"),
+            F.col("_last.data_mb").alias("data_mb"), F.col("_last.log_mb").alias("log_mb"),
+            F.col("_last.files").alias("files"), "total_mb", "growth_mb",
+        )
+    )

@@ -48,6 +48,10 @@ def file_growth_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.file_growth_trend(table(spark, tables_dir, "file_stats"), table(spark, tables_dir, "server_databases"))
 
 
+def database_size_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.database_size_daily(table(spark, tables_dir, "file_stats"), table(spark, tables_dir, "server_databases"))
+
+
 def io_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.io_latency_percentiles(table(spark, tables_dir, "file_stats"))
 
@@ -312,3 +316,19 @@ LEFT JOIN iod ON g.server_id = iod.server_id AND g.day = iod.day
 LEFT JOIN bl ON g.server_id = bl.server_id AND g.day = bl.day
 LEFT JOIN fl ON g.server_id = fl.server_id AND g.day = fl.day
 """
+
+DATABASE_SIZE_DAILY_SQL = """
+WITH s AS (SELECT server_id, database_id, collection_time,
+                  sum(size_on_disk_bytes) FILTER (WHERE file_id <> 2) / 1048576 AS data_mb,
+                  sum(size_on_disk_bytes) FILTER (WHERE file_id = 2) / 1048576 AS log_mb, count(*) AS files
+           FROM (SELECT DISTINCT * FROM file_stats) f GROUP BY ALL),
+d AS (SELECT server_id, database_id, CAST(collection_time AS DATE) AS day, max(collection_time) AS snapshot_time
+      FROM s GROUP BY ALL),
+l AS (SELECT d.server_id, d.database_id, d.day, d.snapshot_time, s.data_mb, s.log_mb, s.files,
+             coalesce(s.data_mb, 0) + coalesce(s.log_mb, 0) AS total_mb
+      FROM d JOIN s ON d.server_id = s.server_id AND d.database_id = s.database_id AND d.snapshot_time = s.collection_time),
+names AS (SELECT server_id, database_id, min(name) AS db FROM server_databases GROUP BY ALL)
+SELECT l.server_id, l.database_id, n.db, l.day, l.snapshot_time, l.data_mb, l.log_mb, l.files, l.total_mb,
+       l.total_mb - lag(l.total_mb) OVER (PARTITION BY l.server_id, l.database_id ORDER BY l.day) AS growth_mb
+FROM l LEFT JOIN names n ON l.server_id = n.server_id AND l.database_id = n.database_id
+"""
