@@ -380,11 +380,12 @@ def test_open_requests_by_status(spark):
 
 def test_classifier_priority(spark):
     reqs = spark.createDataFrame(
-        [(1, "user7", "purchase"), (2, "user8", "purchase"), (3, "user8", "click"), (4, "USER7", "view")],
+        [(1, "user7", "purchase"), (2, "user8", "purchase"), (3, "user8", "click"), (4, "USER7", "view"),
+         (5, None, "view"), (6, None, None)],
         "request_id long, login_name string, label string",
     )
     out = W.classify_requests(reqs, W.rules_frame(spark)).orderBy("request_id").collect()
-    assert [r.classifier_name for r in out] == ["vip", "etl_loads", None, "vip"]
+    assert [r.classifier_name for r in out] == ["vip", "etl_loads", None, "vip", "everyone", None]
 
 
 def test_permissions_union_over_roles(spark):
