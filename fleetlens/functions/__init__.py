@@ -2,7 +2,6 @@
 
 from fleetlens.functions.columns import (
     day_of,
-    distinct_rows,
     guarded_div,
     hour_start,
     major_version,
@@ -14,7 +13,6 @@ from fleetlens.functions.columns import (
 
 __all__ = [
     "day_of",
-    "distinct_rows",
     "guarded_div",
     "hour_start",
     "major_version",

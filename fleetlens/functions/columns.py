@@ -6,7 +6,7 @@ whole-stage code generation); none is a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -63,15 +63,3 @@ def hour_start(col: str | Column) -> Column:
     """The instant truncated to its UTC hour, whatever the session time zone."""
     c = F.col(col) if isinstance(col, str) else col
     return F.timestamp_seconds(F.floor(F.unix_seconds(c) / 3600) * 3600)
-
-
-def distinct_rows(df: DataFrame, *partition_cols: str) -> DataFrame:
-    """Exact repeated rows kept once.
-
-    When ``partition_cols`` are given the rows are first hash-partitioned on
-    them, so the de-duplication and any later window or aggregation keyed on
-    (a superset of) the same columns reuse one shuffle.
-    """
-    if partition_cols:
-        df = df.repartition(*partition_cols)
-    return df.dropDuplicates()

@@ -49,24 +49,21 @@ def server_health_daily(
     """One row per server and day combining memory pressure, page reads,
     suspect readings, file read latency, blocking and failed logins.
 
-    Each measure is aggregated to (server_id, day) on its own and left-joined
-    to the server-day grid, which is generated per server row with
-    ``sequence`` (no join is needed to build it).
+    Each source is aggregated to (server_id, day) on its own (the counter
+    history once, suspects counted as distinct readings in the same
+    aggregation) and left-joined to the server-day grid, which is generated
+    per server row with ``sequence`` (no join is needed to build it).
     """
     grid = servers.select(
         "server_id",
         F.explode(F.sequence(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day)))).alias("day"),
     )
     key = name_key("counter_name")
-    h = history.withColumn("day", day_of("collection_time"))
-    counter_day = h.groupBy("server_id", "day").agg(
+    reading = F.struct("collection_time", "object_name", "counter_name", "instance_name", "cntr_value", "cntr_type")
+    counter_day = history.groupBy("server_id", day_of("collection_time").alias("day")).agg(
         F.min(F.when(key == "page life expectancy", F.col("cntr_value"))).alias("min_page_life"),
         F.max(F.when(key == "page reads/sec", F.col("cntr_value"))).alias("max_page_reads_per_sec"),
-    )
-    suspects = (
-        counters.counter_suspects(history)
-        .groupBy("server_id", day_of("collection_time").alias("day"))
-        .agg(F.count(F.lit(1)).alias("suspect_readings"))
+        F.count_distinct(F.when(counters.suspect_condition(), reading)).alias("suspect_readings"),
     )
     io = file_intervals.groupBy("server_id", day_of("collection_time").alias("day")).agg(
         F.max("read_latency_ms").alias("max_read_latency_ms")
@@ -82,7 +79,7 @@ def server_health_daily(
         .agg(F.count(F.lit(1)).alias("failed_logins"))
     )
     out = grid
-    for part in (counter_day, suspects, io, blocked, failed):
+    for part in (counter_day, io, blocked, failed):
         out = out.join(part, ["server_id", "day"], "left")
     return out.select(
         "server_id", "day", "min_page_life", "max_page_reads_per_sec",
