@@ -222,3 +222,27 @@ SELECT object_name, counter_name, instance_name,
        TRY_CAST(round(avg(average_value)::DECIMAL(38,10), 2) AS DECIMAL(20,2)) AS average_value
 FROM rollups GROUP BY object_name, counter_name, instance_name"""
 
+
+_PROFILE_VALUES_SQL = ",\n  ".join(f"('{profile}', '{pattern}')" for profile, pattern in L.DEFAULT_PROFILES)
+
+COUNTER_PROFILE_MATCH_SQL = f"""WITH {_SPLIT_SQL},
+prof(profile, path_pattern) AS (VALUES
+  {_PROFILE_VALUES_SQL}),
+srv AS (SELECT server_id, profile, upper(server_name) AS machine, server_name AS host,
+               CASE WHEN instance_name IS NULL THEN 'SQLServer' ELSE 'MSSQL$' || rtrim(instance_name) END AS sqlp
+        FROM servers),
+pp AS (SELECT s.server_id, s.profile, s.machine,
+              string_split(replace(replace(p.path_pattern, '|host|', s.host), '|sql|', s.sqlp), '\\') AS parts
+       FROM srv s JOIN prof p ON s.profile = p.profile),
+pat AS (SELECT server_id, profile, machine,
+               lower(CASE WHEN contains(parts[4], '(') AND ends_with(parts[4], ')') THEN split_part(parts[4], '(', 1)
+                          ELSE parts[4] END) AS p_object,
+               CASE WHEN contains(parts[4], '(') AND ends_with(parts[4], ')')
+                    THEN substring(parts[4], instr(parts[4], '(') + 1, length(parts[4]) - instr(parts[4], '(') - 1) END AS p_instance,
+               lower(parts[5]) AS p_counter
+        FROM pp)
+SELECT DISTINCT s.machine_name, s.sample_time, s.object_name, s.counter_name, s.instance_name, s.value, p.server_id, p.profile
+FROM samples s JOIN pat p
+  ON upper(s.machine_name) = p.machine AND lower(s.object_name) = p.p_object
+ AND (p.p_instance = '*' OR (p.p_instance IS NULL AND s.instance_name IS NULL) OR p.p_instance = s.instance_name)
+ AND (p.p_counter = '*' OR p.p_counter = lower(s.counter_name))"""
