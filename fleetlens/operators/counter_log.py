@@ -95,7 +95,9 @@ def split_counter_paths(log: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(log: DataFrame) -> DataFrame:
+def parse_paths(log: DataFrame) -> DataFrame:
+    """Distinct log rows with their path parts (``_machine`` in upper case,
+    ``_object``, ``_counter``, ``_instance``) and the ``_ok`` flag."""
     parts = split_path(F.col("path"))
     return log.dropDuplicates().select(
         "*",
@@ -115,7 +117,11 @@ def parse_counter_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     not a number; the row is kept). Quarantine: malformed rows with their raw
     columns and a reason. Both come from one de-duplicated, parsed scan.
     """
-    parsed = _parsed(log)
+    return split_parsed(parse_paths(log), log.columns)
+
+
+def split_parsed(parsed: DataFrame, raw_columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(samples, quarantine) from ``parse_paths`` output."""
     samples = parsed.filter("_ok").select(
         F.col("_machine").alias("machine_name"),
         "sample_time",
@@ -125,7 +131,7 @@ def parse_counter_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.trim("value").try_cast("double").alias("value"),
     )
     quarantine = parsed.filter(~F.col("_ok")).select(
-        *log.columns, F.lit("malformed counter path").alias("reason")
+        *raw_columns, F.lit("malformed counter path").alias("reason")
     )
     return samples, quarantine
 

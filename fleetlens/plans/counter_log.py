@@ -47,9 +47,9 @@ def counter_path_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_counter_log_ingest(spark: SparkSession, log: DataFrame, store: str) -> dict:
     """Parse a log into ``store/samples`` (partitioned by sample date) and
     ``store/quarantine``; returns rows read, kept and quarantined."""
-    parsed = L._parsed(log).cache()
+    parsed = L.parse_paths(log).cache()
     try:
-        good, bad = L.parse_counter_log(log)
+        good, bad = L.split_parsed(parsed, log.columns)
         good.withColumn("sample_date", F.to_date("sample_time")).write.mode("overwrite").partitionBy(
             "sample_date"
         ).parquet(f"{store}/samples")

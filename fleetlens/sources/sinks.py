@@ -19,7 +19,8 @@ def copy_table(df: DataFrame, target: str, fmt: str = "parquet") -> None:
     df.write.mode("errorifexists").format(fmt).save(target)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written at ``path``."""
     try:
         spark.read.parquet(path).schema
         return True
@@ -43,7 +44,7 @@ def append_history(
     """
     spark = df.sparkSession
     staged = df.withColumn(date_col, F.to_date(F.col(time_col)))
-    if _exists(spark, target):
+    if table_exists(spark, target):
         low = staged.agg(F.min(date_col)).first()[0]
         if low is None:
             return 0
@@ -72,7 +73,7 @@ def read_history(spark: SparkSession, target: str, columns: list[str]) -> DataFr
 
 def latest_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """The newest version of a versioned state table, or None before the first run."""
-    if not _exists(spark, state_dir):
+    if not table_exists(spark, state_dir):
         return None
     versions = spark.read.parquet(state_dir)
     newest = versions.agg(F.max("state_version")).first()[0]
@@ -87,7 +88,7 @@ def replace_snapshot(df: DataFrame, state_dir: str) -> None:
     """
     spark = df.sparkSession
     current = 0
-    if _exists(spark, state_dir):
+    if table_exists(spark, state_dir):
         current = spark.read.parquet(state_dir).agg(F.max("state_version")).first()[0] or 0
     df.withColumn("state_version", F.lit(current + 1)).write.mode("append").partitionBy("state_version").parquet(state_dir)
 

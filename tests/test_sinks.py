@@ -70,3 +70,36 @@ def test_ingest_rerun_replaces(spark):
     second = {r.table_name: r for r in ingest.run_snapshot_ingest(spark, d, root, ["requests"]).collect()}
     assert first == second
     assert spark.read.parquet(f"{root}/requests").count() == first["requests"].rows_written
+
+
+def test_ingest_fails_on_schema_mismatch(spark, tmp_path):
+    from fleetlens.plans.ingest import ingest_snapshot
+
+    # made-up export whose session_id was written as text
+    bad = str(tmp_path / "sessions.parquet")
+    spark.createDataFrame([(1, "2026-03-02 00:00:00", "51", "h", "p", "l", True)],
+                          "server_id long, collection_time string, session_id string, host_name string, "
+                          "program_name string, login_name string, is_user_process boolean").withColumn(
+        "collection_time", F.to_timestamp("collection_time")).write.parquet(bad)
+    servers = table(spark, data_dir("sf0.01"), "servers")
+    with pytest.raises(Exception):
+        ingest_snapshot(spark, "sessions", bad, servers, str(tmp_path / "out"))
+
+
+def test_audit_capture_stores_each_record_once_across_restarts(spark, tmp_path):
+    from fleetlens.operators.audit import filter_audit_events
+    from fleetlens.streaming.runner import read_stream, run_available
+    from fleetlens.streaming.snapshots import capture_audit_batch
+
+    events = table(spark, data_dir("sf0.01"), "audit_events")
+    src, target, ck = str(tmp_path / "src"), str(tmp_path / "audited"), str(tmp_path / "ck")
+    early = events.filter(F.col("event_time") < "2026-03-05")
+    early.coalesce(1).write.parquet(src)
+    stream = read_stream(spark, "audit_events", src, max_files_per_trigger=1)
+    run_available(stream, ck, capture_audit_batch(target))
+    # later records, the early ones again and one record out of order arrive after a restart
+    events.filter(F.col("event_time") >= "2026-03-05").unionByName(early.limit(50)).coalesce(1).write.mode("append").parquet(src)
+    run_available(stream, ck, capture_audit_batch(target))
+    got = spark.read.parquet(target).drop("event_date", "record_key")
+    expected = filter_audit_events(events).dropDuplicates()
+    assert rows_match(spark_rows(got.select(*expected.columns)), spark_rows(expected))
