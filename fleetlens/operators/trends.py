@@ -243,3 +243,30 @@ def database_size_daily(file_stats: DataFrame, server_databases: DataFrame) -> D
             F.col("_last.files").alias("files"), "total_mb", "growth_mb",
         )
     )
+
+
+def database_activity_daily(rates: DataFrame, gauges: DataFrame) -> DataFrame:
+    """Daily workload of each database from the per-database counters.
+
+    Per server, database (the instance of a ``...:Databases`` counter) and
+    UTC day: average and peak transactions per second, peak log flushes per
+    second (from the per-second rates; same-second collections, whose rate is
+    NULL, are ignored), peak percent of log used (a gauge) and the number of
+    transaction-rate readings. Rates and gauges are unioned and aggregated
+    in one grouped pass.
+    """
+    def databases(df: DataFrame, value: str) -> DataFrame:
+        return df.filter(F.endswith(F.lower("object_name"), F.lit(":databases"))).select(
+            "server_id", F.col("instance_name").alias("database_name"), "collection_time",
+            name_key("counter_name").alias("_counter"), F.col(value).alias("_v"),
+        )
+
+    rows = databases(rates, "cntr_value").unionByName(databases(gauges, "cntr_value"))
+    tx = F.col("_counter") == "transactions/sec"
+    return rows.groupBy("server_id", "database_name", day_of("collection_time").alias("day")).agg(
+        F.avg(F.when(tx, F.col("_v"))).alias("avg_transactions_per_sec"),
+        F.max(F.when(tx, F.col("_v"))).alias("max_transactions_per_sec"),
+        F.max(F.when(F.col("_counter") == "log flushes/sec", F.col("_v"))).alias("max_log_flushes_per_sec"),
+        F.max(F.when(F.col("_counter") == "percent log used", F.col("_v"))).alias("max_percent_log_used"),
+        F.count(F.when(tx, F.col("_v"))).alias("transaction_readings"),
+    )

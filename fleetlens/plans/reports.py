@@ -48,6 +48,11 @@ def file_growth_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.file_growth_trend(table(spark, tables_dir, "file_stats"), table(spark, tables_dir, "server_databases"))
 
 
+def database_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    snaps = table(spark, tables_dir, "counter_snapshots")
+    return trends.database_activity_daily(C.counter_rates(snaps), C.counter_gauges(snaps))
+
+
 def database_size_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.database_size_daily(table(spark, tables_dir, "file_stats"), table(spark, tables_dir, "server_databases"))
 
@@ -332,3 +337,20 @@ SELECT l.server_id, l.database_id, n.db, l.day, l.snapshot_time, l.data_mb, l.lo
        l.total_mb - lag(l.total_mb) OVER (PARTITION BY l.server_id, l.database_id ORDER BY l.day) AS growth_mb
 FROM l LEFT JOIN names n ON l.server_id = n.server_id AND l.database_id = n.database_id
 """
+
+DATABASE_ACTIVITY_DAILY_SQL = f"""
+WITH rates AS ({counter_plans.COUNTER_RATES_SQL}),
+gauges AS ({counter_plans.COUNTER_GAUGES_SQL}),
+r AS (SELECT server_id, instance_name AS database_name, collection_time, lower(rtrim(counter_name)) AS c,
+             cntr_value AS v FROM rates WHERE ends_with(lower(object_name), ':databases')
+      UNION ALL
+      SELECT server_id, instance_name, collection_time, lower(rtrim(counter_name)), cntr_value FROM gauges
+      WHERE ends_with(lower(object_name), ':databases'))
+SELECT server_id, database_name, CAST(collection_time AS DATE) AS day,
+       avg(v) FILTER (WHERE c = 'transactions/sec') AS avg_transactions_per_sec,
+       max(v) FILTER (WHERE c = 'transactions/sec') AS max_transactions_per_sec,
+       max(v) FILTER (WHERE c = 'log flushes/sec') AS max_log_flushes_per_sec,
+       max(v) FILTER (WHERE c = 'percent log used') AS max_percent_log_used,
+       count(v) FILTER (WHERE c = 'transactions/sec') AS transaction_readings
+FROM r GROUP BY ALL
+"""
