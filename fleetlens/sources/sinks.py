@@ -39,8 +39,10 @@ def append_history(
 
     A retried or repeated run adds no row whose ``key`` is already stored.
     Only the stored partitions from the earliest new date on are read for
-    the check (partition pruning on ``date_col``). Rows are clustered by time
-    within each file. Returns the number of rows appended.
+    the check (partition pruning on ``date_col``). Rows are range-partitioned
+    on (date, time) before the write, so a busy day spreads over many tasks
+    and every file holds one contiguous stretch of time. Returns the number
+    of rows appended.
     """
     spark = df.sparkSession
     staged = df.withColumn(date_col, F.to_date(F.col(time_col)))
@@ -55,7 +57,7 @@ def append_history(
         n = staged.count()
         if n:
             (
-                staged.repartition(date_col)
+                staged.repartitionByRange(date_col, time_col)
                 .sortWithinPartitions(date_col, time_col)
                 .write.mode("append")
                 .partitionBy(date_col)
