@@ -124,15 +124,6 @@ def collection_times(snapshots: DataFrame) -> DataFrame:
     return times.withColumn("previous_time", F.lag("collection_time").over(w))
 
 
-def _gauges(rows: DataFrame, times: DataFrame) -> DataFrame:
-    return (
-        rows.filter(F.col("cntr_type") == GAUGE)
-        .join(times, SNAP)
-        .filter(F.col("previous_time").isNotNull())
-        .drop("previous_time")
-    )
-
-
 def _rates(rows: DataFrame, times: DataFrame) -> DataFrame:
     """Per-second rates between the server's consecutive collections.
 

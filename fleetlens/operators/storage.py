@@ -105,7 +105,7 @@ def compression_report(index_stats: DataFrame, k: int = 50, as_written: bool = F
     top = largest_indexes(index_stats, k).select(*INDEX)
     parts = leaf_rows(index_stats).join(top, INDEX, "left_semi")
     est = "compression_estimate"
-    return parts.select(
+    parts_out = parts.select(
         *INDEX, "partition_number",
         F.col("table_name").alias("object_name"), "schema_name",
         F.col(f"{est}.requested_type").alias("compression_type"),
@@ -114,13 +114,12 @@ def compression_report(index_stats: DataFrame, k: int = 50, as_written: bool = F
         F.col(f"{est}.sample_current_kb").alias("sample_current_kb"),
         F.col(f"{est}.sample_requested_kb").alias("sample_requested_kb"),
         "user_seeks", "user_scans", "user_lookups", "user_updates",
-    ).select(
+    )
+    with_ratios = compression_ratios(parts_out, as_written)
+    return index_read_write(with_ratios, as_written).select(
         *INDEX, "partition_number", "object_name", "schema_name", "compression_type", "current_kb",
-        "requested_kb", "sample_current_kb", "sample_requested_kb",
-        (F.col("current_kb") == -1).alias("estimate_failed"),
-        compression_ratio("current_kb", "requested_kb", as_written).alias("compression_ratio"),
-        "user_seeks", "user_scans", "user_lookups", "user_updates",
-        read_write_percentage(as_written).alias("read_to_write_percentage"),
+        "requested_kb", "sample_current_kb", "sample_requested_kb", "estimate_failed", "compression_ratio",
+        "user_seeks", "user_scans", "user_lookups", "user_updates", "read_to_write_percentage",
     )
 
 

@@ -36,13 +36,3 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", checkpoints)
     yield session
-
-
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return data_dir("sf0.01")
-
-
-@pytest.fixture(scope="session")
-def sf0001() -> str:
-    return data_dir("sf0.001")
