@@ -147,27 +147,34 @@ def blocking_chains(requests: DataFrame) -> DataFrame:
     (``is_cycle``). ``head_blocker`` is the last id (NULL when unblocked or
     in a cycle) and ``depth`` the number of hops (0 when unblocked).
 
-    Plan: one shuffle groups each snapshot's wait-for edges into a map
-    (session ids are 16-bit on the server, so a snapshot's map has at most
-    32,767 entries); every session's chain is then walked inside that row
-    with ``aggregate`` over a sequence as long as the map, which bounds any
-    chain, and the results are exploded back to one row per session. No
+    Plan: one shuffle groups each snapshot's sessions, and the wait-for
+    edges of its blocked ones (blocker neither 0 nor itself) into a map;
+    session ids are 16-bit on the server, so a snapshot holds at most 32,767
+    sessions. A blocked session's chain is walked inside that row with
+    ``aggregate`` over a sequence one longer than the map, which bounds any
+    chain; an unblocked session needs no walk. A lookup that misses the map
+    ends a chain exactly as an unblocked, self-blocked or request-less
+    blocker does. The results are exploded back to one row per session. No
     Python and no driver-side loop; a snapshot is one task's work.
     """
     edges = session_blockers(requests.dropDuplicates())
+    blocked = (F.col("blocker") != 0) & (F.col("blocker") != F.col("session_id"))
     graphs = edges.groupBy(*SNAP).agg(
-        F.map_from_entries(F.collect_list(F.struct("session_id", "blocker"))).alias("m"),
-        F.count(F.lit(1)).alias("n"),
+        F.collect_list(F.struct("session_id", "blocker")).alias("sessions"),
+        F.map_from_entries(F.collect_list(F.when(blocked, F.struct("session_id", "blocker")))).alias("m"),
     )
     walked = graphs.select(
         *SNAP,
         F.expr(
-            f"""transform(map_entries(m), e -> named_struct(
-                  'session_id', e.key, 'blocker', e.value,
-                  'walk', aggregate(sequence(1, n + 1),
-                                    named_struct('chain', array(e.key, e.value), 'last', e.value,
-                                                 'done', false, 'cycle', false),
-                                    {_WALK_STEP})))"""
+            f"""transform(sessions, e -> named_struct(
+                  'session_id', e.session_id, 'blocker', e.blocker,
+                  'walk', CASE WHEN e.blocker = 0
+                    THEN named_struct('chain', array(e.session_id, e.blocker), 'last', e.blocker,
+                                      'done', true, 'cycle', false)
+                    ELSE aggregate(sequence(1, size(m) + 1),
+                                   named_struct('chain', array(e.session_id, e.blocker), 'last', e.blocker,
+                                                'done', false, 'cycle', false),
+                                   {_WALK_STEP}) END))"""
         ).alias("rows"),
     )
     rows = walked.select(*SNAP, F.inline("rows"))
