@@ -123,18 +123,17 @@ def session_blockers(requests: DataFrame) -> DataFrame:
 
 
 # One step of the chain walk over a snapshot's wait-for map ``m``. The
-# accumulator holds the chain so far, its last id and whether it stopped.
+# accumulator holds the chain so far, its last id and whether it stopped; the
+# next id is looked up once per step (bound through a one-element transform).
 _WALK_STEP = """(acc, i) -> CASE
     WHEN acc.done THEN acc
-    WHEN try_element_at(m, acc.last) IS NULL
-         OR try_element_at(m, acc.last) = 0
-         OR try_element_at(m, acc.last) = acc.last
-      THEN named_struct('chain', acc.chain, 'last', acc.last, 'done', true, 'cycle', false)
-    WHEN array_contains(acc.chain, try_element_at(m, acc.last))
-      THEN named_struct('chain', concat(acc.chain, array(try_element_at(m, acc.last))),
-                        'last', try_element_at(m, acc.last), 'done', true, 'cycle', true)
-    ELSE named_struct('chain', concat(acc.chain, array(try_element_at(m, acc.last))),
-                      'last', try_element_at(m, acc.last), 'done', false, 'cycle', false)
+    ELSE transform(array(try_element_at(m, acc.last)), nx -> CASE
+      WHEN nx IS NULL OR nx = 0 OR nx = acc.last
+        THEN named_struct('chain', acc.chain, 'last', acc.last, 'done', true, 'cycle', false)
+      WHEN array_contains(acc.chain, nx)
+        THEN named_struct('chain', concat(acc.chain, array(nx)), 'last', nx, 'done', true, 'cycle', true)
+      ELSE named_struct('chain', concat(acc.chain, array(nx)), 'last', nx, 'done', false, 'cycle', false)
+    END)[0]
   END"""
 
 
