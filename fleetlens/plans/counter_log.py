@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions import day_of
 from fleetlens.operators import counter_log as L
 from fleetlens.session import scratch_path
 from fleetlens.sources.tables import table
@@ -50,7 +51,7 @@ def run_counter_log_ingest(spark: SparkSession, log: DataFrame, store: str) -> d
     parsed = L.parse_paths(log).cache()
     try:
         good, bad = L.split_parsed(parsed, log.columns)
-        good.withColumn("sample_date", F.to_date("sample_time")).write.mode("overwrite").partitionBy(
+        good.withColumn("sample_date", day_of("sample_time")).write.mode("overwrite").partitionBy(
             "sample_date"
         ).parquet(f"{store}/samples")
         bad.write.mode("overwrite").parquet(f"{store}/quarantine")
@@ -73,7 +74,7 @@ def counter_log_rollup(spark: SparkSession, tables_dir: str, interval_seconds: i
     """Write the rollup table partitioned by bucket date and return it."""
     store = scratch_path(spark, "counter_log_rollup")
     out = rollups(spark, tables_dir, interval_seconds)
-    out.withColumn("bucket_date", F.to_date("aggregation_time")).write.partitionBy("bucket_date").parquet(store)
+    out.withColumn("bucket_date", day_of("aggregation_time")).write.partitionBy("bucket_date").parquet(store)
     return spark.read.parquet(store).select(*L.ROLLUP_COLUMNS)
 
 

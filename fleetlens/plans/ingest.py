@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from fleetlens.functions import day_of
 from fleetlens.session import scratch_path
 from fleetlens.sources import sinks
 from fleetlens.sources.tables import read_snapshot, table, table_path
@@ -50,7 +51,7 @@ def ingest_snapshot(spark: SparkSession, view: str, path: str, servers: DataFram
         ).first()
         accepted = checked.filter(F.col("reject_reason").isNull()).drop("reject_reason").dropDuplicates()
         (
-            accepted.withColumn("collection_date", F.to_date("collection_time"))
+            accepted.withColumn("collection_date", day_of("collection_time"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("collection_date")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions import day_of
 from fleetlens.operators import maintenance as M
 from fleetlens.session import scratch_path
 from fleetlens.sources.tables import table
@@ -41,7 +42,7 @@ def index_maintenance_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = scratch_path(spark, "index_maintenance_plan")
     actions = plan_actions(spark, tables_dir).cache()
     try:
-        actions.withColumn("snapshot_date", F.to_date("collection_time")).write.partitionBy("snapshot_date").parquet(
+        actions.withColumn("snapshot_date", day_of("collection_time")).write.partitionBy("snapshot_date").parquet(
             f"{store}/plan"
         )
         M.maintenance_statements(actions).write.parquet(f"{store}/statements")

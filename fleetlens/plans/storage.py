@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions import day_of
 from fleetlens.operators import storage as Z
 from fleetlens.session import scratch_path
 from fleetlens.sources.tables import table
@@ -18,7 +19,7 @@ def compression_advice(spark: SparkSession, tables_dir: str, k: int = 50) -> Dat
     """Write the report table (partitioned by snapshot date) and return it."""
     report = Z.compression_report(table(spark, tables_dir, "index_stats"), k)
     store = scratch_path(spark, "compression_advice")
-    report.withColumn("snapshot_date", F.to_date("collection_time")).write.partitionBy("snapshot_date").parquet(store)
+    report.withColumn("snapshot_date", day_of("collection_time")).write.partitionBy("snapshot_date").parquet(store)
     return spark.read.parquet(store).select(*report.columns)
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions import day_of
+
 
 def copy_table(df: DataFrame, target: str, fmt: str = "parquet") -> None:
     """Create ``target`` with ``df``'s schema and rows; fail if it already exists.
@@ -45,7 +47,7 @@ def append_history(
     of rows appended.
     """
     spark = df.sparkSession
-    staged = df.withColumn(date_col, F.to_date(F.col(time_col)))
+    staged = df.withColumn(date_col, day_of(time_col))
     if table_exists(spark, target):
         low = staged.agg(F.min(date_col)).first()[0]
         if low is None:
