@@ -180,3 +180,52 @@ def test_maintenance_log_lines(spark):
     assert out[10].duration_s == 90 and out[10].operation == "Index Rebuilding"
     assert out[10].log_info.split("\r\n")[1:] == ["S1 -- 3 s", "S2 -- error 1205: deadlock"]
     assert out[11].log_info.split("\r\n")[1:] == ["Skipped: read_only"]
+
+
+def _brute_rates(rows):
+    """Per-second rates by the rule, directly: previous = the series' value at
+    the server's immediately preceding collection time."""
+    def trunc_div(a, b):
+        q = abs(a) // abs(b)
+        return q if (a >= 0) == (b > 0) else -q
+
+    rows = set(rows)
+    times = {}
+    for s, t, c, v, ty in rows:
+        times.setdefault(s, set()).add(t)
+    out = set()
+    for s, t, c, v, ty in rows:
+        if ty != 272696576:
+            continue
+        earlier = sorted(x for x in times[s] if x < t)
+        if not earlier:
+            continue
+        p = earlier[-1]
+        prev = [pv for s2, t2, c2, pv, ty2 in rows if (s2, t2, c2, ty2) == (s, p, c, 272696576)]
+        for pv in prev:
+            el = int(t.timestamp() // 1) - int(p.timestamp() // 1)
+            rate = None if el == 0 else trunc_div(v - pv, el)
+            out.add((s, t, c, rate, None if rate is None else rate < 0))
+    return out
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.integers(1, 2), st.integers(0, 40), st.sampled_from(["a", "b"]), st.integers(0, 2000),
+                  st.sampled_from([272696576, 65792])),
+        min_size=1, max_size=25, unique_by=lambda r: (r[0], r[1], r[2]),
+    )
+)
+def test_rates_match_the_rule(spark, rows):
+    from fleetlens.operators import counters as C
+
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # made-up readings; times are quarter seconds apart so same-second pairs occur
+    data = [(s, t0 + dt.timedelta(milliseconds=250 * k), "o", c, None, v, ty) for s, k, c, v, ty in rows]
+    df = spark.createDataFrame(data, schemas.COUNTER_SNAPSHOTS)
+    got = {(r.server_id, r.collection_time.replace(tzinfo=dt.timezone.utc) if r.collection_time.tzinfo is None else r.collection_time,
+            r.counter_name, r.cntr_value, r.is_reset) for r in C.counter_rates(df).collect()}
+    expected = _brute_rates({(s, t, c, v, ty) for s, t, _, c, _, v, ty in data})
+    got = {(s, t.astimezone(dt.timezone.utc), c, v, r) for s, t, c, v, r in got}
+    assert got == expected
