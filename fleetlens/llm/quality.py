@@ -118,11 +118,11 @@ def measures(text: Column, words: Column) -> dict[str, Column]:
         "n_symbols": symbols,
         "n_dup_lines": (F.size(lines) - distinct_lines).cast("long"),
         "n_repeat_words": repeated_window_words(words),
-        "mean_word_chars": chars / n_words,
-        "symbol_ratio": symbols / chars,
-        "stop_word_ratio": stop_words / n_words,
-        "repeated_line_ratio": 1 - distinct_lines / F.size(lines),
-        "words_per_line": n_words / F.size(lines),
+        "mean_word_chars": F.try_divide(chars, n_words),
+        "symbol_ratio": F.try_divide(symbols, chars),
+        "stop_word_ratio": F.try_divide(stop_words, n_words),
+        "repeated_line_ratio": 1 - F.try_divide(distinct_lines, F.size(lines)),
+        "words_per_line": F.try_divide(n_words, F.size(lines)),
     }
 
 
