@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import shared
+from fleetlens.llm.chunks import among
 from fleetlens.llm.words import covered, per_document, slices, texts, windows, word_hashes
 from fleetlens.session import scratch_path
 
@@ -92,13 +93,6 @@ def _index(spark: SparkSession, benchmark: DataFrame) -> list[tuple[str, list[in
     return [(row["name"], row["sizes"]) for row in written.collect()]
 
 
-def _among(values: np.ndarray, found: np.ndarray) -> np.ndarray:
-    """Which of the values are in the sorted array ``found``."""
-    if not len(found):
-        return np.zeros(len(values), bool)
-    return found[np.minimum(np.searchsorted(found, values), len(found) - 1)] == values
-
-
 def _hits(block: str, k: int, starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and item of every window that an item of the block has too."""
     entries = shared.cached_array(f"{block}.{k}.npy")
@@ -119,7 +113,7 @@ def _overlap(batch: pa.RecordBatch, blocks: list[tuple[str, list[int]]]) -> pa.R
     for name, sizes in blocks:
         for k in sizes:
             if k == WINDOW_WORDS:
-                near = np.repeat(_among(least[new], shared.cached_array(f"{name}.prints.npy")), runs)
+                near = np.repeat(among(least[new], shared.cached_array(f"{name}.prints.npy")), runs)
                 at, items = _hits(name, k, starts[near], hashes[near])
             else:
                 at, items = _hits(name, k, *windows(values, counts, k))

@@ -45,6 +45,11 @@ def write_array(uri: str, array: np.ndarray) -> None:
         stream.write(out.getbuffer())
 
 
+def exists(uri: str) -> bool:
+    storage, path = _resolve(uri)
+    return storage.get_file_info(path).type == fs.FileType.File
+
+
 def read_array(uri: str) -> np.ndarray:
     """An array file: memory-mapped where storage is mounted, else read whole."""
     storage, path = _resolve(uri)
