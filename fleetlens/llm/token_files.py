@@ -12,8 +12,10 @@ and the manifest lists only finished ones.
 from __future__ import annotations
 
 import os
+import sys
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -85,15 +87,19 @@ class _Encoder:
         self.words: dict[bytes, bytes] = {}
 
     def pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, f"<u{self.id_bytes}").tobytes()
+        packed = array("H" if self.id_bytes == 2 else "I", ids)
+        if sys.byteorder == "big":
+            packed.byteswap()
+        return packed.tobytes()
 
     def _encode(self, values: list[bytes]) -> list[bytes]:
-        return [self.pack(x.ids) for x in self.tokenizer.encode_batch([v.decode() for v in values], add_special_tokens=False)]
+        return [self.pack(x.ids) for x in self.tokenizer.encode_batch_fast([v.decode() for v in values], add_special_tokens=False)]
 
     def encode(self, values: list[bytes]) -> list[bytes]:
         if not self.word_by_word:
             return self._encode(values)
-        words = [value.split() for value in values]
+        # Special tokens are found before letters are lower-cased, so texts that may hold one stay as they are.
+        words = [(value if b"<|" in value else value.lower()).split() for value in values]
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
         new = list(set().union(*words).difference(self.words))
@@ -138,7 +144,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
 
     ``tokenizer`` is a file of the tokenizers library. ``word_by_word`` encodes
     each distinct word once; it is right only for vocabularies that drop white
-    space. Null texts count as empty. Rows without a ``doc_id`` have no key and
+    space and case. Null texts count as empty. Rows without a ``doc_id`` have no key and
     are left out. Of repeated keys all rows are stored, ordered by text, and the
     key leads to the first. Other columns are ignored.
     """
