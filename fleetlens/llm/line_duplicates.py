@@ -158,8 +158,9 @@ def _store_sets(path: str):
             new = np.append(True, (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1]))
             line, hashes = line[new], hashes[new]
             _, first, sizes = np.unique(line, return_index=True, return_counts=True)
-            name = f"{path}/sets/{uuid.uuid4().hex}.npy"
-            shared.write_array(name, hashes)
+            name = f"{path}/sets/{uuid.uuid4().hex}"
+            with shared.new_file(name) as out:
+                out.write(hashes.tobytes())
             keys = np.add.reduceat(mix(hashes), first).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array([name] * len(keys)), pa.array(first), pa.array(sizes)], ["set_key", "file", "start", "size"])
 

@@ -60,24 +60,35 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _sketches(shingle_words: int):
+def _sketch(batch: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
     """Number of shingles, a key of the set, one key for each band, and one bit of each least value."""
+    least = mix(np.array([signature(s) for s in sets]))
+    bands = least.reshape(len(sets), -1, BAND_ROWS)
+    keys = np.arange(bands.shape[1], dtype=np.uint64)[None, :]
+    for row in range(BAND_ROWS):
+        keys = mix(keys * np.uint64(31) + bands[:, :, row])
+    bits = np.packbits((least & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+    own = mix(batch["doc_id"].to_numpy().view(np.uint64))  # an empty set equals no other
+    key = np.array([mix(s).sum(dtype=np.uint64) if len(s) else o for s, o in zip(sets, own, strict=True)], np.uint64)
+    edges = pa.array(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32))
+    columns = [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(key.view(np.int64))]
+    columns += [pa.ListArray.from_arrays(edges, pa.array(keys.reshape(-1).view(np.int64))), pa.array(bits[:, 0]), pa.array(bits[:, 1])]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "bands", "bits0", "bits1"])
+
+
+def _sketches(path: str, shingle_words: int):
+    """Sketch every text, write its shingle set to shared storage, and tell where it lies."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            sets = shingle_sets(batch["text"], shingle_words)
-            least = mix(np.array([signature(s) for s in sets]))
-            bands = least.reshape(len(sets), -1, BAND_ROWS)
-            keys = np.arange(bands.shape[1], dtype=np.uint64)[None, :]
-            for row in range(BAND_ROWS):
-                keys = mix(keys * np.uint64(31) + bands[:, :, row])
-            bits = np.packbits((least & np.uint64(1)).astype(bool), axis=1).view(np.int64)
-            own = mix(batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))  # an empty set equals no other
-            key = np.array([mix(s).sum(dtype=np.uint64) if len(s) else o for s, o in zip(sets, own, strict=True)], np.uint64)
-            edges = pa.array(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32))
-            columns = [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(key.view(np.int64))]
-            columns += [pa.ListArray.from_arrays(edges, pa.array(keys.reshape(-1).view(np.int64))), pa.array(bits[:, 0]), pa.array(bits[:, 1])]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "bands", "bits0", "bits1"])
+        name, start = f"{path}/{uuid.uuid4().hex}", 0
+        with shared.new_file(name) as out:
+            for batch in slices(batches):
+                sets = shingle_sets(batch["text"], shingle_words)
+                out.write(np.concatenate(sets).tobytes())
+                sizes = np.array([len(s) for s in sets], np.int64)
+                rows = _sketch(batch, sets).append_column("file", pa.array([name] * len(sets)))
+                yield rows.append_column("start", pa.array(start + np.cumsum(sizes) - sizes))
+                start += int(sizes.sum())
 
     return sketch
 
@@ -102,20 +113,6 @@ def _meet(least_agreement: float):
     return meet
 
 
-def _store_sets(path: str, shingle_words: int):
-    """Write shingle sets to shared storage, and tell where each one lies."""
-
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            sets, name = shingle_sets(batch["text"], shingle_words), f"{path}/{uuid.uuid4().hex}.npy"
-            shared.write_array(name, np.concatenate(sets))
-            sizes = np.array([len(s) for s in sets], np.int64)
-            columns = [batch["doc_id"], pa.array([name] * len(sets)), pa.array(np.cumsum(sizes) - sizes), pa.array(sizes)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "file", "start", "size"])
-
-    return store
-
-
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that similar texts lead to.
 
@@ -126,8 +123,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, similari
     """
     spark, path = documents.sparkSession, scratch_path(documents.sparkSession, "near_duplicates")
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    schema = "doc_id long, n_shingles long, set_key long, bands array<long>, bits0 long, bits1 long"
-    documents.mapInArrow(_sketches(shingle_words), schema).write.parquet(f"{path}/sketches")
+    schema = "doc_id long, n_shingles long, set_key long, bands array<long>, bits0 long, bits1 long, file string, start long"
+    documents.mapInArrow(_sketches(f"{path}/sets", shingle_words), schema).write.parquet(f"{path}/sketches")
     sketches = spark.read.parquet(f"{path}/sketches")
 
     sets = sketches.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
@@ -140,11 +137,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, similari
     pairs.distinct().write.parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
 
-    met = pairs.select(F.explode(F.array("one", "other")).alias("doc_id")).distinct()
-    stored = documents.join(met, "doc_id", "left_semi").mapInArrow(_store_sets(f"{path}/sets", shingle_words), "doc_id long, file string, start long, size long")
-    stored.dropDuplicates(["doc_id"]).write.parquet(f"{path}/places")
-    links = similar_pairs(pairs, spark.read.parquet(f"{path}/places"), similarity)
-
+    places = nodes.select("doc_id", "file", "start", F.col("n_shingles").alias("size"))
+    links = similar_pairs(pairs, places, similarity)
     roots = connected_components(links)
     classes = sets.join(roots, sets["doc_id"] == roots["node"], "left").select("set_key", "n_shingles", F.coalesce("low", "doc_id").alias("component_id"))
     return sketches.select("doc_id", "n_shingles", "set_key").join(classes, ["set_key", "n_shingles"]).select("doc_id", "n_shingles", "component_id")

@@ -19,7 +19,7 @@ def _confirm(similarity: float):
         for batch in batches:
             similar = []
             for row in batch.to_pylist():
-                one, other = (shared.cached_array(p["file"])[p["start"] : p["start"] + p["size"]] for p in (row["a"], row["b"]))
+                one, other = (shared.read_numbers(p["file"], p["start"], p["size"]) for p in (row["a"], row["b"]))
                 both = np.concatenate([one, other])
                 both.sort()
                 union = 1 + np.count_nonzero(both[1:] != both[:-1])
@@ -32,7 +32,7 @@ def _confirm(similarity: float):
 def similar_pairs(pairs: DataFrame, places: DataFrame, similarity: float) -> DataFrame:
     """The pairs (``one``, ``other``) whose sets are at least so similar.
 
-    ``places`` tells for each id (its first column) in which stored array the
+    ``places`` tells for each id (its first column) in which stored file the
     sorted members lie: ``file``, ``start`` and ``size``.
     """
     found = places.select(F.col(places.columns[0]).alias("id"), F.struct("file", "start", "size").alias("place"))

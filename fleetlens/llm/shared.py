@@ -62,3 +62,15 @@ def read_array(uri: str) -> np.ndarray:
 @lru_cache(maxsize=64)
 def cached_array(uri: str) -> np.ndarray:
     return read_array(uri)
+
+
+@lru_cache(maxsize=256)
+def _numbers(uri: str) -> np.ndarray | NativeFile:
+    storage, path = _resolve(uri)
+    return np.memmap(path, np.uint64, "r") if isinstance(storage, fs.LocalFileSystem) else storage.open_input_file(path)
+
+
+def read_numbers(uri: str, start: int, size: int) -> np.ndarray:
+    """A stretch of a file of plain 64-bit numbers."""
+    numbers = _numbers(uri)
+    return numbers[start : start + size] if isinstance(numbers, np.ndarray) else np.frombuffer(numbers.read_at(8 * size, 8 * start), np.uint64)
