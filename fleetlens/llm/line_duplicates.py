@@ -3,20 +3,19 @@
 A line is the set of its runs of five words. All runs are ordered from rare to
 frequent. Two sets of similarity t must then share a run among the first
 n - ceil(t * n) + 1 of each, so only these prefixes are joined. The sizes of both
-sets and the places of the shared run rule out most pairs that are left; the rest
-are compared in full. Equal lines are one set, so a line repeated in every
+sets, the places of the shared run and a few parity bits of each set rule out most
+pairs that cannot be similar; the rest are compared in full. Equal lines are one set, so a line repeated in every
 document is joined once.
 """
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,13 +43,16 @@ def _shingles(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """Line and hash of every run of five words; a shorter line is one run, an empty one has none."""
     values, counts = word_hashes(line.split() for text in lines for line in text)
     ends = np.cumsum(counts)
-    found = [windows(values, counts, SHINGLE_WORDS)]
-    for k in range(1, SHINGLE_WORDS):
-        starts, hashes = windows(values, counts, k)
-        whole = np.repeat(counts == k, counts)[starts]
-        found.append((starts[whole], hashes[whole]))
-    starts, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
-    return np.searchsorted(ends, starts, "right"), hashes
+    starts, hashes = windows(values, counts, SHINGLE_WORDS)
+    line = np.searchsorted(ends, starts, "right")
+    short = np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS))
+    if len(short):
+        n = counts[short]
+        place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        words = values[np.repeat(ends[short] - n, n) + place]
+        whole = np.add.reduceat(mix(words + mix((place + 1).astype(np.uint64))), np.cumsum(n) - n)
+        line, hashes = np.append(line, short), np.append(hashes, mix(whole))
+    return line, hashes
 
 
 def _count_shingles(chunks: Chunks) -> str:
@@ -90,6 +92,9 @@ def _signatures(counts_path: str, similarity: float):
                 continue
             own, first, sizes = np.unique(line, return_index=True, return_counts=True)
             keys = np.add.reduceat(mix(hashes), first)
+            bit = np.uint64(1) << (hashes >> np.uint64(58))
+            half = hashes >> np.uint64(57) & np.uint64(1)
+            bits = [np.bitwise_xor.reduceat(np.where(half == side, bit, np.uint64(0)), first).view(np.int64) for side in (0, 1)]
             lengths = sizes - np.ceil(sizes * similarity - 1e-9).astype(np.int64) + 1
             prefix = hashes[np.arange(len(line)) - np.repeat(first, sizes) < np.repeat(lengths, sizes)]
             edges = np.append(0, np.cumsum(lengths)).astype(np.int32)
@@ -99,24 +104,32 @@ def _signatures(counts_path: str, similarity: float):
                 pa.array(number[own]),
                 pa.array(keys.view(np.int64)),
                 pa.array(sizes),
+                *map(pa.array, bits),
                 pa.ListArray.from_arrays(pa.array(edges), pa.array(prefix.view(np.int64))),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "line", "set_key", "size", "prefix"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "line", "set_key", "size", "bits0", "bits1", "prefix"])
 
     return sign
 
 
-def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of sets that share a run in their prefixes and could be similar enough."""
-    runs = sets.select("set_key", "size", F.posexplode("prefix").alias("at", "run"))
-    one, other = runs.alias("one"), runs.alias("other")
-    smaller = (F.col("one.size") < F.col("other.size")) | (F.col("one.size") == F.col("other.size")) & (F.col("one.set_key") < F.col("other.set_key"))
-    long_enough = F.col("one.size") >= similarity * F.col("other.size") - 1e-9
+def _similar_sizes(one: str, other: str, similarity: float) -> Column:
+    """Whether two sets that share a run at given places in their orders may be similar enough."""
+    a, b = F.col(f"{one}.size"), F.col(f"{other}.size")
     # Both sets share at most what lies before the run in both, and what follows from it on.
-    possible = F.least("one.at", "other.at") + F.least(F.col("one.size") - F.col("one.at"), F.col("other.size") - F.col("other.at"))
-    needed = similarity / (1 + similarity) * (F.col("one.size") + F.col("other.size")) - 1e-9
-    joined = one.join(other, (F.col("one.run") == F.col("other.run")) & smaller & long_enough & (possible >= needed))
-    return joined.select(F.col("one.set_key").alias("one"), F.col("other.set_key").alias("other")).distinct()
+    possible = F.least(f"{one}.at", f"{other}.at") + F.least(a - F.col(f"{one}.at"), b - F.col(f"{other}.at"))
+    # Every bit that differs between the sets' parities stands for at least one run that only one of them has.
+    differ = sum(F.bit_count(F.col(f"{one}.{bits}").bitwiseXOR(F.col(f"{other}.{bits}"))) for bits in ("bits0", "bits1"))
+    possible = F.least(possible, (a + b - differ) / 2)
+    return (F.least(a, b) >= similarity * F.greatest(a, b) - 1e-9) & (possible >= similarity / (1 + similarity) * (a + b) - 1e-9)
+
+
+def _with_earlier(later: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of a set and an earlier one that share a run in their prefixes and may be similar enough."""
+    joined = later.alias("later").join(
+        earlier.alias("earlier"),
+        (F.col("later.run") == F.col("earlier.run")) & (F.col("earlier.place") < F.col("later.place")) & _similar_sizes("later", "earlier", similarity),
+    )
+    return joined.select(F.col("later.set_key").alias("one"), F.col("earlier.set_key").alias("other")).distinct()
 
 
 def _store_places(places: DataFrame, path: str) -> None:
@@ -179,23 +192,28 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY)
     """
     spark, chunks = documents.sparkSession, in_chunks(documents, "lines")
     path, rows = chunks.path, chunks.rows.select(F.col("doc_id").cast("long"), "text", "row", "chunk")
-    schema = "doc_id long, row long, line long, set_key long, size long, prefix array<long>"
+    schema = "doc_id long, row long, line long, set_key long, size long, bits0 long, bits1 long, prefix array<long>"
     lines = rows.mapInArrow(_signatures(_count_shingles(chunks), similarity), schema)
-    first = F.min(F.struct(F.struct("doc_id", "row", "line").alias("place"), "size", "prefix")).alias("first")
+    first = F.min(F.struct(F.struct("doc_id", "row", "line").alias("place"), "size", "bits0", "bits1", "prefix")).alias("first")
     lines.groupBy("set_key").agg(first).select("set_key", "first.*").write.parquet(f"{path}/first")
     sets = spark.read.parquet(f"{path}/first")
 
-    _candidates(sets, similarity).write.parquet(f"{path}/pairs")
-    pairs = spark.read.parquet(f"{path}/pairs")
-    wanted = pairs.select(F.explode(F.array("one", "other")).alias("set_key")).distinct()
-    _store_places(sets.join(wanted, "set_key", "left_semi"), f"{path}/wanted")
+    runs = sets.select("set_key", "size", "bits0", "bits1", "place", F.posexplode("prefix").alias("at", "run"))
+    first = F.min(F.struct("place", "set_key", "size", "bits0", "bits1", "at")).alias("first")
+    runs.groupBy("run").agg(first, F.count(F.lit(1)).alias("n")).where("n > 1").select("run", "first.*").write.parquet(f"{path}/shared_runs")
+    earliest = spark.read.parquet(f"{path}/shared_runs")
+    runs.join(earliest.select("run"), "run", "left_semi").write.parquet(f"{path}/runs")
+    runs = spark.read.parquet(f"{path}/runs")
+    _store_places(runs.select("place").distinct(), f"{path}/wanted")
     rows.mapInArrow(_store_sets(path), "set_key long, file string, start long, size long").write.parquet(f"{path}/places")
-    similar = similar_pairs(pairs, spark.read.parquet(f"{path}/places"), similarity)
-
-    place = sets.select("set_key", "place")
-    ordered = similar.join(place.toDF("one", "a"), "one").join(place.toDF("other", "b"), "other")
-    later = ordered.select(F.when(F.col("a") < F.col("b"), F.col("other")).otherwise(F.col("one")).alias("set_key")).distinct()
-    _store_places(place.join(later, "set_key", "left_anti"), f"{path}/kept")
+    stored = spark.read.parquet(f"{path}/places")
+
+    # Most repeats resemble the earliest line with one of their runs. Only the others meet all lines before them.
+    similar_pairs(_with_earlier(runs, earliest, similarity), stored, similarity).select(F.col("one").alias("set_key")).distinct().write.parquet(f"{path}/later/0")
+    open_ = runs.join(spark.read.parquet(f"{path}/later/0"), "set_key", "left_anti")
+    similar_pairs(_with_earlier(open_, runs, similarity), stored, similarity).select(F.col("one").alias("set_key")).distinct().write.parquet(f"{path}/later/1")
+    later = spark.read.parquet(f"{path}/later/0", f"{path}/later/1")
+    _store_places(sets.select("set_key", "place").join(later, "set_key", "left_anti"), f"{path}/kept")
 
     returned = [f for f in documents.schema.fields if f.name not in ("row", "chunk")]
 
