@@ -120,6 +120,12 @@ def parse_counter_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_parsed(parse_paths(log), log.columns)
 
 
+def decimal_value(col: str) -> Column:
+    """A plain decimal text as double; NULL for blanks and anything else, such as ``NaN`` or ``1d``."""
+    text = F.trim(col)
+    return F.when(text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+
+
 def split_parsed(parsed: DataFrame, raw_columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """(samples, quarantine) from ``parse_paths`` output."""
     samples = parsed.filter("_ok").select(
@@ -128,7 +134,7 @@ def split_parsed(parsed: DataFrame, raw_columns: list[str]) -> tuple[DataFrame,
         F.col("_object").alias("object_name"),
         F.col("_counter").alias("counter_name"),
         F.col("_instance").alias("instance_name"),
-        F.trim("value").try_cast("double").alias("value"),
+        decimal_value("value").alias("value"),
     )
     quarantine = parsed.filter(~F.col("_ok")).select(
         *raw_columns, F.lit("malformed counter path").alias("reason")
@@ -317,7 +323,7 @@ def disk_latency(rollups: DataFrame) -> DataFrame:
 
 def _two_decimals(col: str, precision: int) -> Column:
     """Half-up rounding to two places as decimal(precision, 2); NULL when it does not fit."""
-    return F.round(F.col(col).cast("decimal(38,10)"), 2).try_cast(f"decimal({precision},2)")
+    return F.round(F.col(col).try_cast("decimal(38,10)"), 2).try_cast(f"decimal({precision},2)")
 
 
 def latest_rollup(rollups: DataFrame) -> DataFrame:

@@ -49,13 +49,13 @@ def _role_matches(roles: DataFrame, operations: DataFrame, field: str) -> DataFr
     """(role, operation) pairs where some pattern of ``field`` matches.
 
     Operations are keyed by their provider namespace and also by ``*``;
-    patterns by their namespace, or ``*`` for the bare wildcard. The pairing
+    patterns by their namespace, or ``*`` where that holds a wildcard. The pairing
     is therefore an equi-join on that key with the wildcard test as a
     residual, never a product of the two catalogs.
     """
     patterns = roles.select("name", F.explode_outer(field).alias("pattern")).filter(F.col("pattern").isNotNull())
     patterns = patterns.withColumn(
-        "_key", F.when(F.col("pattern") == "*", F.lit("*")).otherwise(_namespace(F.col("pattern")))
+        "_key", F.when(_namespace(F.col("pattern")).contains("*"), F.lit("*")).otherwise(_namespace(F.col("pattern")))
     ).withColumn("_like", _like_pattern(F.col("pattern")))
     ops = operations.select("operation").distinct().withColumn(
         "_key", F.explode(F.array(_namespace(F.col("operation")), F.lit("*")))
@@ -121,10 +121,10 @@ def scrub_notebooks(notebooks: DataFrame, column: str = "document") -> DataFrame
 
     Parsed as VARIANT, so fields the edit does not name survive untouched
     (key order and number formatting are normalized). Scrubbing twice
-    changes nothing more.
+    changes nothing more. A text that is no JSON document is passed on as it is.
     """
     return (
-        notebooks.withColumn("_doc", F.parse_json(column))
-        .withColumn(column, F.expr(_SCRUB_SQL))
+        notebooks.withColumn("_doc", F.try_parse_json(column))
+        .withColumn(column, F.coalesce(F.expr(_SCRUB_SQL), F.col(column)))
         .drop("_doc")
     )

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from fleetlens.functions import day_of
 from fleetlens.session import scratch_path
 from fleetlens.sources import sinks
 from fleetlens.sources.tables import read_snapshot, table, table_path
@@ -40,8 +39,9 @@ def classify_rows(rows: DataFrame, servers: DataFrame) -> DataFrame:
 def ingest_snapshot(spark: SparkSession, view: str, path: str, servers: DataFrame, target_root: str) -> tuple:
     """Load one exported view into ``<target_root>/<view>`` (partitioned by
     collection date, exact repeats once) and its rejects into
-    ``<target_root>/quarantine/<view>``. A rerun replaces the dates it
-    writes. The declared schema is enforced: a file whose stored types
+    ``<target_root>/quarantine/<view>``. Exports add to what earlier ones
+    stored, and a rerun adds nothing; the counts are those of this export, its
+    distinct accepted rows being the written ones. The declared schema is enforced: a file whose stored types
     differ fails the scan instead of being cast."""
     rows = read_snapshot(spark, view, path)
     checked = classify_rows(rows, servers).cache()
@@ -50,15 +50,10 @@ def ingest_snapshot(spark: SparkSession, view: str, path: str, servers: DataFram
             F.count(F.lit(1)).alias("read"), F.count_if(F.col("reject_reason").isNotNull()).alias("rejected")
         ).first()
         accepted = checked.filter(F.col("reject_reason").isNull()).drop("reject_reason").dropDuplicates()
-        (
-            accepted.withColumn("collection_date", day_of("collection_time"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("collection_date")
-            .parquet(f"{target_root}/{view}")
-        )
-        checked.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{target_root}/quarantine/{view}")
-        written = spark.read.parquet(f"{target_root}/{view}").count()
+        written = accepted.count()
+        sinks.append_history(accepted, f"{target_root}/{view}", accepted.columns, "collection_time")
+        rejected_rows = checked.filter(F.col("reject_reason").isNotNull())
+        sinks.append_history(rejected_rows, f"{target_root}/quarantine/{view}", checked.columns, "collection_time")
     finally:
         checked.unpersist()
     read, rejected = counts["read"], counts["rejected"]

@@ -6,8 +6,12 @@ shared checkpoint root); nothing here deletes data.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlens.functions import day_of
 
@@ -22,12 +26,18 @@ def copy_table(df: DataFrame, target: str, fmt: str = "parquet") -> None:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path``."""
+    """Whether a Parquet table has been written at ``path``.
+
+    Only a missing or empty folder counts as no table; any other read error
+    (permissions, storage) is raised.
+    """
     try:
-        spark.read.parquet(path).schema
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def append_history(
@@ -39,27 +49,28 @@ def append_history(
 ) -> int:
     """Append rows to a history table partitioned by date, skipping stored keys.
 
-    A retried or repeated run adds no row whose ``key`` is already stored.
-    Only the stored partitions from the earliest new date on are read for
-    the check (partition pruning on ``date_col``). Rows are range-partitioned
+    A retried or repeated run adds no row whose ``key`` is already stored;
+    NULL key values equal each other. The input is evaluated once, and only
+    the stored partitions of its own dates are read for the check. Rows are range-partitioned
     on (date, time) before the write, so a busy day spreads over many tasks
     and every file holds one contiguous stretch of time. Returns the number
     of rows appended.
     """
     spark = df.sparkSession
-    staged = df.withColumn(date_col, day_of(time_col))
-    if table_exists(spark, target):
-        low = staged.agg(F.min(date_col)).first()[0]
-        if low is None:
-            return 0
-        stored = spark.read.parquet(target).filter(F.col(date_col) >= F.lit(low)).select(*key)
-        staged = staged.join(stored, key, "left_anti")
-    staged = staged.cache()
+    staged = df.withColumn(date_col, day_of(time_col)).cache()
     try:
-        n = staged.count()
+        new = staged
+        if table_exists(spark, target):
+            dates = [row[0] for row in staged.select(date_col).distinct().collect()]
+            known = F.col(date_col).isin([d for d in dates if d is not None])
+            stored = spark.read.parquet(target).filter(known | F.col(date_col).isNull() if None in dates else known)
+            stored = stored.select(*[F.col(k).alias(f"_stored_{k}") for k in key])
+            same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in key])
+            new = staged.join(stored, same, "left_anti")
+        n = new.count()
         if n:
             (
-                staged.repartitionByRange(date_col, time_col)
+                new.repartitionByRange(date_col, time_col)
                 .sortWithinPartitions(date_col, time_col)
                 .write.mode("append")
                 .partitionBy(date_col)
@@ -70,8 +81,13 @@ def append_history(
         staged.unpersist()
 
 
-def read_history(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    """Read a history table back with its declared columns (partition column dropped)."""
+def read_history(spark: SparkSession, target: str, columns: list[str], schema: StructType) -> DataFrame:
+    """Read a history table back with its declared columns (partition column dropped).
+
+    Before anything was appended, the result is empty, with the columns of ``schema``.
+    """
+    if not table_exists(spark, target):
+        return spark.createDataFrame([], schema).select(*columns)
     return spark.read.parquet(target).select(*columns)
 
 
