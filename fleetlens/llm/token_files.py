@@ -12,6 +12,7 @@ and the manifest lists only finished ones.
 from __future__ import annotations
 
 import os
+import re
 import sys
 import uuid
 import zlib
@@ -31,6 +32,8 @@ from fleetlens.session import scratch_path
 MANIFEST_SCHEMA = "name string, first_id long, last_id long, n_docs long, n_tokens long, id_bytes int"
 # Encoded words one Python worker remembers; a cache only.
 REMEMBERED_WORDS = 400_000
+# Lower-case letters of ASCII and Latin-1 (\xdf to \xff without \xf7), then other ASCII characters up to the end of the word.
+_PLAIN_WORD = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([^a-z\x80-\xff][\x00-\x7f]*)?")
 
 _SLOT = np.dtype([("fingerprint", np.uint32), ("n_tokens", np.uint32), ("start", np.uint64)])
 _BITS = np.dtype([("word", np.uint64), ("before", np.uint64)])
@@ -80,10 +83,12 @@ class _Encoder:
 
     def __init__(self, path: str, word_by_word: bool) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer, self.word_by_word = Tokenizer.from_file(path), word_by_word
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.model, by_bytes = self.tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {code: by_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(0xDF, 0x100)}
         self.words: dict[bytes, bytes] = {}
 
     def pack(self, ids: list[int]) -> bytes:
@@ -95,6 +100,28 @@ class _Encoder:
     def _encode(self, values: list[bytes]) -> list[bytes]:
         return [self.pack(x.ids) for x in self.tokenizer.encode_batch_fast([v.decode() for v in values], add_special_tokens=False)]
 
+    def _learn(self, words: set[bytes]) -> None:
+        """Remember the ids of new words.
+
+        Letters at the start of a plain word need no normalising and are never
+        split, so they go straight to the tokenizer's byte-level model, which is faster.
+        """
+        known, others, tokenize = self.words, [], self.model.tokenize
+        for word in words:
+            match = _PLAIN_WORD.fullmatch(word)
+            if match is None:
+                others.append(word)
+                continue
+            start, rest = match.groups()
+            letters = start.decode()
+            ids = self.pack([token.id for token in tokenize(letters if letters.isascii() else letters.translate(self.letters))])
+            if rest is not None:
+                if rest not in known:
+                    known[rest] = self._encode([rest])[0]
+                ids += known[rest]
+            known[word] = ids
+        known.update(zip(others, self._encode(others), strict=True))
+
     def encode(self, values: list[bytes]) -> list[bytes]:
         if not self.word_by_word:
             return self._encode(values)
@@ -102,8 +129,7 @@ class _Encoder:
         words = [(value if b"<|" in value else value.lower()).split() for value in values]
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-        new = list(set().union(*words).difference(self.words))
-        self.words.update(zip(new, self._encode(new), strict=True))
+        self._learn(set().union(*words).difference(self.words))
         return [b"".join(map(self.words.__getitem__, w)) for w in words]
 
 
@@ -143,8 +169,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     """Encode every text, append ``end_id`` and store the ids by ascending ``doc_id`` in a new folder.
 
     ``tokenizer`` is a file of the tokenizers library. ``word_by_word`` encodes
-    each distinct word once; it is right only for vocabularies that drop white
-    space and case. Null texts count as empty. Rows without a ``doc_id`` have no key and
+    each distinct word once; it is right only for tokenizers that drop white
+    space and case and keep runs of letters apart from other characters, on byte-level models. Null texts count as empty. Rows without a ``doc_id`` have no key and
     are left out. Of repeated keys all rows are stored, ordered by text, and the
     key leads to the first. Other columns are ignored.
     """
