@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlens.functions import day_of
@@ -26,6 +26,7 @@ AUDITED_GROUPS = [
 ]
 
 FAILED_LOGIN = "FAILED_LOGIN_GROUP"
+SUCCESSFUL_LOGIN = "SUCCESSFUL_LOGIN_GROUP"
 
 
 def group_key(col: str = "action_group") -> Column:
@@ -76,3 +77,38 @@ def audit_summary_daily(events: DataFrame, groups: list[str] | None = None) -> D
         )
         .withColumn("audited", F.col("action_group").isin(wanted))
     )
+
+
+def logins_after_failures(events: DataFrame, lookback_hours: int = 24, threshold: int = 10) -> DataFrame:
+    """Successful logins with many failed ones of the same principal shortly before.
+
+    Failures count for ``lookback_hours`` before the login, strictly earlier ones
+    only. Records are grouped by principal and period of that length, and each
+    failure also stands in the next period, so a principal under constant attack
+    is spread over as many groups as there are periods.
+    """
+    seconds = lookback_hours * 3600
+    period = F.floor(F.unix_seconds("event_time") / seconds)
+    records = (
+        events.filter(group_key().isin(SUCCESSFUL_LOGIN, FAILED_LOGIN))
+        .dropDuplicates()
+        .withColumn("_failed", group_key() == FAILED_LOGIN)
+        .withColumn("_period", F.explode(F.when(F.col("_failed"), F.array(period, period + 1)).otherwise(F.array(period))))
+    )
+
+    def before(*key: str) -> WindowSpec:
+        group = Window.partitionBy("server_id", "server_principal_name", "_period", *key)
+        return group.orderBy(F.unix_micros("event_time")).rangeBetween(-seconds * 1_000_000, -1)
+
+    return (
+        records.withColumns({
+            "failures": F.count_if("_failed").over(before()),
+            "last_failure": F.max(F.when(F.col("_failed"), F.col("event_time"))).over(before()),
+            "same_client": F.count_if("_failed").over(before("client_ip")) > 0,
+        })
+        .filter(~F.col("_failed") & (F.col("failures") >= threshold))
+        .select(
+            "server_id", "server_principal_name", "event_time", "sequence_number", "session_id", "client_ip", "failures",
+            "last_failure", "same_client",
+        )
+    )

@@ -6,6 +6,8 @@ rendered as text; nothing here runs a statement against a server.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,29 @@ REORGANIZE_ABOVE = 5.0
 REBUILD_ABOVE = 30.0
 MAXDOP = 8
 
+
+class Settings(NamedTuple):
+    """What a maintenance run may do; ``page_lock_policy`` says how it rebuilds indexes that forbid page locks.
+
+    ``EnablePageLock`` allows page locks for the time of an online rebuild;
+    ``SetMDOP1`` rebuilds offline on one processor instead.
+    """
+
+    min_pages: int = MIN_PAGES
+    min_scans: int = MIN_RANGE_SCANS
+    online: bool = True
+    maxdop: int = MAXDOP
+    sort_in_tempdb: str = "OFF"
+    page_lock_policy: str = "EnablePageLock"
+
+
+# Settings by server profile; other servers use the defaults.
+PROFILE_SETTINGS = {
+    "migration": Settings(online=False, maxdop=4),
+    "proactive": Settings(maxdop=1, sort_in_tempdb="ON"),
+    "cluster": Settings(min_pages=500, min_scans=100, page_lock_policy="SetMDOP1"),
+}
+
 PLAN_COLUMNS = [
     "server_id", "collection_time", "database_id", "object_id", "index_id", "schema_name", "table_name",
     "index_name", "partition_number", "avg_fragmentation_in_percent", "skip_reason", "action", "online",
@@ -72,7 +97,7 @@ def large_object_tables(index_stats: DataFrame) -> DataFrame:
     )
 
 
-def index_candidates(index_stats: DataFrame, min_pages: int = MIN_PAGES, min_scans: int = MIN_RANGE_SCANS) -> DataFrame:
+def index_candidates(index_stats: DataFrame, min_pages: int | Column = MIN_PAGES, min_scans: int | Column = MIN_RANGE_SCANS) -> DataFrame:
     """Heavily used indexes: one row per index, its most fragmented
     qualifying partition (NULL fragmentation lowest, then the lowest
     partition number)."""
@@ -145,13 +170,8 @@ def _bracket(col: str) -> Column:
     return F.concat(F.lit("["), F.replace(F.col(col), F.lit("]"), F.lit("]]")), F.lit("]"))
 
 
-def maintenance_statements(actions: DataFrame) -> DataFrame:
-    """Render each reorganize or rebuild as its ``ALTER INDEX`` text.
-
-    Names are bracketed with any ``]`` doubled; statements are numbered per
-    database snapshot by object and index id.
-    """
-    todo = actions.filter(F.col("action").isin("reorganize", "rebuild"))
+def _statement(sort_in_tempdb: Column) -> Column:
+    """The ``ALTER INDEX`` text of a planned action; names are bracketed with any ``]`` doubled."""
     target = F.concat(F.lit("ALTER INDEX "), _bracket("index_name"), F.lit(" ON "), _bracket("schema_name"), F.lit("."), _bracket("table_name"))
 
     def locks(v: str) -> Column:
@@ -159,10 +179,10 @@ def maintenance_statements(actions: DataFrame) -> DataFrame:
 
     maxdop = F.col("maxdop").cast("string")
     reorganize = F.concat(target, F.lit(" REORGANIZE;"))
-    offline = F.concat(target, F.lit(" REBUILD WITH(MAXDOP="), maxdop, F.lit(",SORT_IN_TEMPDB=OFF);"))
-    online = F.concat(target, F.lit(" REBUILD WITH (ONLINE = ON,MAXDOP="), maxdop, F.lit(",SORT_IN_TEMPDB=OFF);"))
+    offline = F.concat(target, F.lit(" REBUILD WITH(MAXDOP="), maxdop, F.lit(",SORT_IN_TEMPDB="), sort_in_tempdb, F.lit(");"))
+    online = F.concat(target, F.lit(" REBUILD WITH (ONLINE = ON,MAXDOP="), maxdop, F.lit(",SORT_IN_TEMPDB="), sort_in_tempdb, F.lit(");"))
     toggle = F.coalesce(F.col("toggle_page_locks"), F.lit(False))
-    statement = (
+    return (
         F.when((F.col("action") == "reorganize") & toggle,
                F.concat(locks("ON"), F.lit(" "), reorganize, F.lit(" "), locks("OFF")))
         .when(F.col("action") == "reorganize", reorganize)
@@ -170,10 +190,49 @@ def maintenance_statements(actions: DataFrame) -> DataFrame:
         .when(toggle, F.concat(locks("ON"), online, locks("OFF")))
         .otherwise(online)
     )
+
+
+def maintenance_statements(actions: DataFrame) -> DataFrame:
+    """Render each reorganize or rebuild as its ``ALTER INDEX`` text.
+
+    Statements are numbered per database snapshot by object and index id.
+    """
     w = Window.partitionBy("server_id", "collection_time", "database_id").orderBy("object_id", "index_id")
-    return todo.select(
+    return actions.filter(F.col("action").isin("reorganize", "rebuild")).select(
         "server_id", "collection_time", "database_id", "object_id", "index_id",
-        F.row_number().over(w).alias("seq"), statement.alias("statement"),
+        F.row_number().over(w).alias("seq"), _statement(F.lit("OFF")).alias("statement"),
+    )
+
+
+def with_settings(rows: DataFrame, servers: DataFrame, settings: dict[str, Settings]) -> DataFrame:
+    """Adds the maintenance settings of each row's server, by its profile, as the struct ``settings``."""
+
+    def struct(values: Settings) -> Column:
+        return F.struct(*[F.lit(value).alias(name) for name, value in values._asdict().items()])
+
+    chosen = F.coalesce(*[F.when(F.col("profile") == profile, struct(values)) for profile, values in settings.items()], struct(Settings()))
+    return rows.join(servers.select("server_id", "profile"), "server_id", "left").withColumn("settings", chosen).drop("profile")
+
+
+def maintenance_by_settings(
+    index_stats: DataFrame, server_databases: DataFrame, servers: DataFrame, settings: dict[str, Settings] | None = None
+) -> DataFrame:
+    """Planned reorganizations and rebuilds with their texts, under the settings of each server's profile."""
+    settings = PROFILE_SETTINGS if settings is None else settings
+    candidates = index_candidates(with_settings(index_stats, servers, settings), F.col("settings.min_pages"), F.col("settings.min_scans"))
+    actions = index_actions(candidates.drop("settings"), server_databases, servers, large_object_tables(index_stats))
+    planned = with_settings(actions.filter(F.col("action").isin("reorganize", "rebuild")), servers, settings)
+
+    rebuild, locked = F.col("action") == "rebuild", F.coalesce("toggle_page_locks", F.lit(False)) & (F.col("settings.maxdop") > 1)
+    may_be_online = F.col("online") & F.col("settings.online")
+    one_processor = may_be_online & locked & (F.col("settings.page_lock_policy") == "SetMDOP1")
+    return planned.withColumns({
+        "online": F.when(rebuild, may_be_online & ~one_processor),
+        "maxdop": F.when(rebuild, F.when(one_processor, 1).otherwise(F.col("settings.maxdop"))),
+        "toggle_page_locks": F.when(rebuild, locked).otherwise(F.col("toggle_page_locks")),
+    }).select(
+        "server_id", "collection_time", "database_id", "object_id", "index_id", "action", "online", "maxdop",
+        _statement(F.col("settings.sort_in_tempdb")).alias("statement"),
     )
 
 

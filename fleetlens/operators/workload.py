@@ -69,6 +69,34 @@ def wait_type_summary(waiting_tasks: DataFrame) -> DataFrame:
     )
 
 
+def wait_type_trend(waiting_tasks: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` longest wait types of each server and week against the week before.
+
+    Weeks start on Monday (UTC). A type that the server did not wait on in the
+    week before counts as 0 there, and as NULL if it recorded no waits at all.
+    The windows run over one row per server, week and wait type.
+    """
+    totals = (
+        waiting_tasks.dropDuplicates()
+        .groupBy("server_id", F.trunc(day_of("collection_time"), "week").alias("week_start"), "wait_type")
+        .agg(F.sum("wait_duration_ms").alias("total_wait_ms"))
+    )
+    order = F.unix_date("week_start")
+    week_before = Window.partitionBy("server_id").orderBy(order).rangeBetween(-7, -7)
+    type_before = Window.partitionBy("server_id", "wait_type").orderBy(order).rangeBetween(-7, -7)
+    longest = Window.partitionBy("server_id", "week_start").orderBy(F.desc("total_wait_ms"), F.asc("wait_type"))
+    previous = F.when(F.count(F.lit(1)).over(week_before) > 0, F.coalesce(F.sum("total_wait_ms").over(type_before), F.lit(0)))
+    change = F.col("total_wait_ms") - F.col("previous_wait_ms")
+    return (
+        totals.withColumns({"previous_wait_ms": previous, "rank": F.row_number().over(longest)})
+        .filter(F.col("rank") <= k)
+        .select(
+            "server_id", "week_start", "wait_type", "rank", "total_wait_ms", "previous_wait_ms", change.alias("change_ms"),
+            F.try_divide((100 * change).cast("double"), F.col("previous_wait_ms").cast("double")).alias("change_pct"),
+        )
+    )
+
+
 def _blocked_members(chains: DataFrame) -> DataFrame:
     return chains.filter(F.col("head_blocker").isNotNull() & (F.col("head_blocker") != F.col("session_id")))
 
@@ -124,6 +152,30 @@ def head_blocker_impact(requests: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+def blocking_by_program(requests: DataFrame, sessions: DataFrame, waiting_tasks: DataFrame) -> DataFrame:
+    """Daily blocked sessions and their wait time by the program and login of the head blocker.
+
+    A blocked session's wait is its longest blocked task in the snapshot, 0 if
+    none was recorded. Heads without a session row count under NULL names.
+    Sessions are first added up per head and snapshot, so each head meets its
+    session row once.
+    """
+    blocked_task = F.coalesce(F.col("blocking_session_id") != 0, F.lit(False))
+    waits = waiting_tasks.filter(blocked_task).groupBy(*SNAP_SESSION).agg(F.max("wait_duration_ms").alias("_wait"))
+    heads = (
+        _blocked_members(blocking_chains(requests))
+        .join(waits, SNAP_SESSION, "left")
+        .groupBy(*SNAP, "head_blocker")
+        .agg(F.count(F.lit(1)).alias("_blocked"), F.sum(F.coalesce("_wait", F.lit(0))).alias("_wait"))
+    )
+    who = sessions.dropDuplicates(SNAP_SESSION).select(*SNAP, F.col("session_id").alias("head_blocker"), "program_name", "login_name")
+    return (
+        heads.join(who, [*SNAP, "head_blocker"], "left")
+        .groupBy("server_id", day_of("collection_time").alias("day"), "program_name", "login_name")
+        .agg(F.count(F.lit(1)).alias("head_blockers"), F.sum("_blocked").alias("blocked_sessions"), F.sum("_wait").alias("wait_ms"))
+    )
+
+
 def long_running_requests(requests: DataFrame, sessions: DataFrame, sql_texts: DataFrame, threshold_ms: int = 300000) -> DataFrame:
     """User requests running longer than ``threshold_ms``, with login, host and statement."""
     long = requests.filter((F.col("total_elapsed_time") > threshold_ms) & (F.col("session_id") > 50))

@@ -16,8 +16,25 @@ def audit_summary_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.audit_summary_daily(table(spark, tables_dir, "audit_events"))
 
 
+def logins_after_failures(spark: SparkSession, tables_dir: str, lookback_hours: int = 24, threshold: int = 10) -> DataFrame:
+    return G.logins_after_failures(table(spark, tables_dir, "audit_events"), lookback_hours, threshold)
+
+
 # Reference SQL (DuckDB dialect).
 
+LOGINS_AFTER_FAILURES_SQL = """
+WITH a AS (SELECT DISTINCT * FROM audit_events),
+l AS (SELECT *, row_number() OVER () AS login FROM a WHERE upper(trim(action_group)) = 'SUCCESSFUL_LOGIN_GROUP'),
+f AS (SELECT * FROM a WHERE upper(trim(action_group)) = 'FAILED_LOGIN_GROUP')
+SELECT any_value(l.server_id) AS server_id, any_value(l.server_principal_name) AS server_principal_name,
+       any_value(l.event_time) AS event_time, any_value(l.sequence_number) AS sequence_number,
+       any_value(l.session_id) AS session_id, any_value(l.client_ip) AS client_ip,
+       count(*) AS failures, max(f.event_time) AS last_failure, bool_or(f.client_ip = l.client_ip) AS same_client
+FROM l JOIN f ON f.server_id = l.server_id AND f.server_principal_name = l.server_principal_name
+     AND f.event_time < l.event_time AND f.event_time >= l.event_time - INTERVAL 24 HOUR
+GROUP BY l.login HAVING count(*) >= 10
+"""
+
 AUDITED_GROUPS_SQL = ", ".join(f"'{g}'" for g in G.AUDITED_GROUPS)
 
 FAILED_LOGIN_REPORT_SQL = """

@@ -32,6 +32,12 @@ def maintenance_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.maintenance_statements(plan_actions(spark, tables_dir))
 
 
+def index_maintenance_by_settings(spark: SparkSession, tables_dir: str, settings: dict[str, M.Settings] | None = None) -> DataFrame:
+    return M.maintenance_by_settings(
+        table(spark, tables_dir, "index_stats"), table(spark, tables_dir, "server_databases"), table(spark, tables_dir, "servers"), settings
+    )
+
+
 def index_maintenance_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the plan and its statement texts, then return the stored plan.
 

@@ -69,6 +69,17 @@ def wait_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workload.wait_type_summary(table(spark, tables_dir, "waiting_tasks"))
 
 
+def wait_type_trend(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    tasks = table(spark, tables_dir, "waiting_tasks")
+    return workload.wait_type_trend(tasks.unionByName(table(spark, tables_dir, "waiting_tasks_history")), k)
+
+
+def blocking_by_program(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workload.blocking_by_program(
+        table(spark, tables_dir, "requests"), table(spark, tables_dir, "sessions"), table(spark, tables_dir, "waiting_tasks")
+    )
+
+
 def blocking_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workload.blocking_incidents(table(spark, tables_dir, "requests"))
 
@@ -247,6 +258,37 @@ LEFT JOIN lg ON i.server_id = lg.server_id AND i.collection_time = lg.collection
 LEFT JOIN el ON i.server_id = el.server_id AND i.collection_time = el.collection_time AND i.head_blocker = el.session_id
 """
 
+BLOCKING_BY_PROGRAM_SQL = f"""
+WITH RECURSIVE {activity_plans.BLOCKING_CHAINS_CTE},
+w AS (SELECT server_id, collection_time, session_id, max(wait_duration_ms) AS wait FROM waiting_tasks
+      WHERE blocking_session_id IS NOT NULL AND blocking_session_id <> 0 GROUP BY ALL),
+s AS (SELECT DISTINCT server_id, collection_time, session_id, program_name, login_name FROM sessions)
+SELECT c.server_id, CAST(c.collection_time AS DATE) AS day, s.program_name, s.login_name,
+       count(DISTINCT (c.collection_time, c.head_blocker)) AS head_blockers,
+       count(DISTINCT (c.collection_time, c.session_id)) AS blocked_sessions,
+       CAST(sum(coalesce(w.wait, 0)) AS BIGINT) AS wait_ms
+FROM chains c
+LEFT JOIN s ON s.server_id = c.server_id AND s.collection_time = c.collection_time AND s.session_id = c.head_blocker
+LEFT JOIN w ON w.server_id = c.server_id AND w.collection_time = c.collection_time AND w.session_id = c.session_id
+WHERE c.head_blocker IS NOT NULL AND c.head_blocker <> c.session_id
+GROUP BY ALL
+"""
+
+WAIT_TYPE_TREND_SQL = """
+WITH t AS (SELECT server_id, CAST(date_trunc('week', collection_time) AS DATE) AS week_start, wait_type,
+                  CAST(sum(wait_duration_ms) AS BIGINT) AS total_wait_ms
+           FROM (SELECT * FROM waiting_tasks UNION SELECT * FROM waiting_tasks_history) u GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY server_id, week_start ORDER BY total_wait_ms DESC, wait_type) AS INTEGER) AS rank
+      FROM t),
+p AS (SELECT r.*, CASE WHEN EXISTS (SELECT 1 FROM t WHERE t.server_id = r.server_id AND t.week_start = r.week_start - 7)
+                       THEN coalesce(b.total_wait_ms, 0) END AS previous_wait_ms
+      FROM r LEFT JOIN t b ON b.server_id = r.server_id AND b.week_start = r.week_start - 7 AND b.wait_type = r.wait_type
+      WHERE r.rank <= 5)
+SELECT server_id, week_start, wait_type, rank, total_wait_ms, previous_wait_ms, total_wait_ms - previous_wait_ms AS change_ms,
+       100 * (total_wait_ms - previous_wait_ms) / nullif(previous_wait_ms, 0) AS change_pct
+FROM p
+"""
+
 LONG_RUNNING_REQUESTS_SQL = f"""
 WITH {activity_plans._statement_cte('sqlQuery')},
 who AS (SELECT DISTINCT server_id, collection_time, session_id, login_name, host_name FROM sessions)
