@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import day_of
 from fleetlens.operators import counter_log as L
 from fleetlens.session import scratch_path
+from fleetlens.sources import sinks
 from fleetlens.sources.tables import table
 
 DEFAULT_COUNTERS = ["Batch Requests/sec", "Forwarded Records/sec"]
@@ -46,28 +47,27 @@ def counter_path_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_counter_log_ingest(spark: SparkSession, log: DataFrame, store: str) -> dict:
-    """Parse a log into ``store/samples`` (partitioned by sample date) and
-    ``store/quarantine``; returns rows read, kept and quarantined."""
+    """Add a log's samples to ``store/samples`` and its malformed rows to
+    ``store/quarantine``, both partitioned by sample date.
+
+    Loading the same log again adds nothing, and earlier logs stay. Returns this
+    log's rows read, and its distinct rows kept and quarantined."""
     parsed = L.parse_paths(log).cache()
     try:
         good, bad = L.split_parsed(parsed, log.columns)
-        good.withColumn("sample_date", day_of("sample_time")).write.mode("overwrite").partitionBy(
-            "sample_date"
-        ).parquet(f"{store}/samples")
-        bad.write.mode("overwrite").parquet(f"{store}/quarantine")
-        counts = log.agg(F.count(F.lit(1)).alias("read")).first()
-        kept = spark.read.parquet(f"{store}/samples").count()
-        quarantined = spark.read.parquet(f"{store}/quarantine").count()
-        return {"rows_read": counts["read"], "rows_kept": kept, "rows_quarantined": quarantined}
+        sinks.append_history(good, f"{store}/samples", good.columns, "sample_time", "sample_date")
+        sinks.append_history(bad, f"{store}/quarantine", bad.columns, "sample_time", "sample_date")
+        counts = parsed.agg(F.count_if("_ok"), F.count_if(~F.col("_ok"))).first()
+        return {"rows_read": log.count(), "rows_kept": counts[0], "rows_quarantined": counts[1]}
     finally:
         parsed.unpersist()
 
 
 def counter_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the collector log into a fresh store and return the stored samples."""
-    store = scratch_path(spark, "counter_log_ingest")
-    run_counter_log_ingest(spark, table(spark, tables_dir, "counter_log"), store)
-    return spark.read.parquet(f"{store}/samples").select(*L.SAMPLE_COLUMNS)
+    store, log = scratch_path(spark, "counter_log_ingest"), table(spark, tables_dir, "counter_log")
+    run_counter_log_ingest(spark, log, store)
+    return sinks.read_history(spark, f"{store}/samples", L.SAMPLE_COLUMNS, L.parse_counter_log(log)[0].schema)
 
 
 def counter_log_rollup(spark: SparkSession, tables_dir: str, interval_seconds: int = 3600) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fleetlens.session import scratch_path
 from fleetlens.sources import sinks
-from fleetlens.sources.tables import read_snapshot, table, table_path
+from fleetlens.sources.tables import read_snapshot, require_declared_schema, table, table_path
 
 INGEST_TABLES = ["counter_snapshots", "file_stats", "sessions", "connections", "requests", "waiting_tasks", "index_stats"]
 
@@ -41,8 +41,9 @@ def ingest_snapshot(spark: SparkSession, view: str, path: str, servers: DataFram
     collection date, exact repeats once) and its rejects into
     ``<target_root>/quarantine/<view>``. Exports add to what earlier ones
     stored, and a rerun adds nothing; the counts are those of this export, its
-    distinct accepted rows being the written ones. The declared schema is enforced: a file whose stored types
-    differ fails the scan instead of being cast."""
+    distinct accepted rows being the written ones. A file that lacks a declared
+    column or stores another type is refused instead of being cast."""
+    require_declared_schema(spark, view, path)
     rows = read_snapshot(spark, view, path)
     checked = classify_rows(rows, servers).cache()
     try:

@@ -22,6 +22,18 @@ def read_snapshot(spark: SparkSession, view: str, path: str, fmt: str = "parquet
     return reader.options(**options).load(path)
 
 
+def require_declared_schema(spark: SparkSession, view: str, path: str) -> None:
+    """Raise unless the Parquet files at ``path`` store every declared column of ``view`` in its declared type."""
+    stored = {field.name: field.dataType.simpleString() for field in spark.read.parquet(path).schema}
+    wrong = [
+        f"{field.name} is {stored.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
+        for field in schemas.TELEMETRY_TABLES[view]
+        if stored.get(field.name) != field.dataType.simpleString()
+    ]
+    if wrong:
+        raise ValueError(f"{view} at {path}: {'; '.join(wrong)}")
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``; telemetry tables use their declared schema."""
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"

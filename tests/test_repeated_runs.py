@@ -9,10 +9,12 @@ import pytest
 from fleetlens import schemas
 from fleetlens.operators import governance, warehouse
 from fleetlens.operators.counter_log import decimal_value, latest_rollup
+from fleetlens.plans.counter_log import run_counter_log_ingest
 from fleetlens.plans.counters import run_counter_collection
 from fleetlens.plans.ingest import ingest_snapshot
 from fleetlens.session import scratch_path
 from fleetlens.sources import sinks
+from fleetlens.sources.counter_log import read_counter_log
 
 NOON = dt.datetime(2026, 3, 2, 12)
 
@@ -88,3 +90,26 @@ def test_wildcards_before_the_slash_allow_and_exclude(spark):
 def test_malformed_notebooks_are_passed_on(spark):
     rows = spark.createDataFrame([("{broken",), ('{"id": 1, "name": "n"}',)], "document string")
     assert {r.document for r in governance.scrub_notebooks(rows).collect()} == {"{broken", '{"name":"n"}'}
+
+
+@pytest.mark.parametrize("columns", ["cast(session_id as bigint) session_id", ""])
+def test_exports_with_another_type_or_without_a_column_are_refused(spark, tmp_path, columns):
+    servers = spark.createDataFrame([(1,)], "server_id long")
+    frame = spark.createDataFrame([], schemas.TELEMETRY_TABLES["sessions"])
+    others = [c for c in frame.columns if c != "session_id"]
+    frame.selectExpr(*others, *filter(None, [columns])).write.parquet(f"{tmp_path}/export")
+    with pytest.raises(ValueError, match="session_id"):
+        ingest_snapshot(spark, "sessions", f"{tmp_path}/export", servers, scratch_path(spark, "test_refused"))
+
+
+def test_counter_exports_with_different_headers_load_once(spark, tmp_path):
+    # Made-up exports: the second file holds its counters in another order, and one more.
+    first = '"(PDH-CSV 4.0) (UTC)(0)","\\\\h\\Memory\\Free","\\\\h\\Disk(0 C:)\\Avg. Reads"\n"03/02/2026 00:00:10.123","1"," "\n'
+    second = '"(PDH-CSV 4.0) (UTC)(0)","\\\\h\\Disk(0 C:)\\Avg. Reads","\\\\h\\Memory\\Free","\\\\h\\Disk(a,b)\\x"\n"03/02/2026 00:00:20.000","2","3","4"\n'
+    (tmp_path / "a.csv").write_text(first)
+    (tmp_path / "b.csv").write_text(second)
+    log, store = read_counter_log(spark, str(tmp_path)), scratch_path(spark, "test_mixed_headers")
+    for _ in range(2):
+        assert run_counter_log_ingest(spark, log, store) == {"rows_read": 5, "rows_kept": 5, "rows_quarantined": 0}
+    found = [(r.counter_name, r.instance_name, r.value) for r in spark.read.parquet(f"{store}/samples").collect()]
+    assert sorted(found, key=str) == sorted([("Free", None, 1.0), ("Avg. Reads", "0 C:", None), ("Avg. Reads", "0 C:", 2.0), ("Free", None, 3.0), ("x", "a,b", 4.0)], key=str)
