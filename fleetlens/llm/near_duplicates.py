@@ -3,9 +3,11 @@
 Texts with equal sets of word shingles are one node. The least values of 128
 universal hash functions make a signature; texts that agree in a whole band of
 four values meet. Within a band, texts are sorted by the next band, and each is
-compared with the few before it, so a group of any size costs as much per text as
-a small one, and alike texts are neighbours in many bands. Pairs whose signatures
-agree well enough are confirmed on their whole shingle sets.
+compared with the few before it, which covers small groups. In larger ones each text
+is also compared with the one that meets most others, as an original does among its
+edited copies. Where a group still falls into several components, an exact join of
+the shingle sets finds every link between them. Pairs are confirmed on their whole
+shingle sets.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import shared
 from fleetlens.llm.components import connected_components
-from fleetlens.llm.sets import similar_pairs
+from fleetlens.llm.sets import pairs_across, similar_pairs
 from fleetlens.llm.words import mix, slices, texts, windows, word_hashes
 from fleetlens.session import scratch_path
 
@@ -93,13 +95,25 @@ def _sketches(path: str, shingle_words: int):
     return sketch
 
 
+def _met(one: np.ndarray, other: np.ndarray | None = None, band: np.ndarray | None = None) -> pa.RecordBatch:
+    columns = [pa.nulls(len(one), pa.int64()) if c is None else pa.array(c) for c in (one, other, band)]
+    return pa.RecordBatch.from_arrays(columns, ["one", "other", "band"])
+
+
 def _meet(least_agreement: float):
-    """Pairs of neighbours in one band whose signature bits agree well enough; rows come sorted."""
+    """Pairs of neighbours in one band whose signature bits agree well enough; rows come sorted.
+
+    Texts of a band that has more pairs than these, or that may go on in another
+    partition, follow with their ``band`` and without ``other``.
+    """
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.empty((4, 0), np.int64)
+        last, reach = np.empty((4, 0), np.int64), NEIGHBOURS + 1
+        first = None
         for batch in batches:
             rows = np.concatenate([last, np.array([batch[c].to_numpy() for c in ("band", "doc_id", "bits0", "bits1")])], axis=1)
+            if not rows.shape[1]:
+                continue
             found = []
             for back in range(1, NEIGHBOURS + 1):
                 at = np.arange(max(back, last.shape[1]), rows.shape[1])
@@ -107,12 +121,28 @@ def _meet(least_agreement: float):
                 differ = np.bitwise_count((rows[2:, at] ^ rows[2:, at - back]).view(np.uint64)).sum(axis=0)
                 found.append(np.sort(rows[1][np.stack([at, at - back])[:, differ <= HASHES * (1 - least_agreement)]], axis=0))
             pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-            last = rows[:, -NEIGHBOURS:]
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["one", "other"])
+            yield _met(pairs[0], pairs[1])
+            first = rows[0, 0] if first is None else first
+            more = rows[0] == first
+            far = np.flatnonzero(rows[0, reach:] == rows[0, :-reach])
+            for step in range(reach + 1):
+                more[far + step] = True
+            yield _met(rows[1, more], band=rows[0, more])
+            last = rows[:, -reach:]
+        more = last[0] == last[0, -1:]
+        yield _met(last[1, more], band=last[0, more])
 
     return meet
 
 
+def _with_centre(large: DataFrame) -> DataFrame:
+    """Pairs of each text and the one in its band that meets most texts over all bands."""
+    met = large.join(large.groupBy("band").agg(F.count(F.lit(1)).alias("n")), "band").groupBy("doc_id").agg(F.sum("n").alias("n"))
+    centres = large.join(met, "doc_id").groupBy("band").agg(F.max(F.struct("n", "doc_id"))["doc_id"].alias("centre"))
+    pairs = large.join(centres, "band").where("doc_id != centre")
+    return pairs.select(F.least("doc_id", "centre").alias("one"), F.greatest("doc_id", "centre").alias("other"))
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that similar texts lead to.
 
@@ -133,13 +163,21 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, similari
     bands = nodes.select("doc_id", "bits0", "bits1", "bands", F.posexplode("bands").alias("i", "band")).select("band", following, "doc_id", "bits0", "bits1")
     agreement = (1 + similarity) / 2
     agreement -= SLACK * (agreement * (1 - agreement) / HASHES) ** 0.5
-    pairs = bands.repartitionByRange("band", "following").sortWithinPartitions("band", "following", "doc_id").mapInArrow(_meet(agreement), "one long, other long")
-    pairs.distinct().write.parquet(f"{path}/pairs")
-    pairs = spark.read.parquet(f"{path}/pairs")
+    ordered = bands.repartitionByRange("band", "following").sortWithinPartitions("band", "following", "doc_id")
+    ordered.mapInArrow(_meet(agreement), "one long, other long, band long").distinct().write.parquet(f"{path}/met")
+    met = spark.read.parquet(f"{path}/met")
+    large = met.where("band is not null").select(F.col("one").alias("doc_id"), "band")
+    met.where("band is null").select("one", "other").union(_with_centre(large)).distinct().write.parquet(f"{path}/pairs")
 
     places = nodes.select("doc_id", "file", "start", F.col("n_shingles").alias("size"))
-    links = similar_pairs(pairs, places, similarity)
-    roots = connected_components(links)
+    roots = connected_components(similar_pairs(spark.read.parquet(f"{path}/pairs"), places, similarity))
+    grouped = large.join(roots, large["doc_id"] == roots["node"], "left").select("doc_id", "band", F.coalesce("low", "doc_id").alias("root"))
+    split = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    grouped.join(split, "band", "left_semi").select("doc_id", "root").distinct().join(places, "doc_id").write.parquet(f"{path}/split")
+    split = spark.read.parquet(f"{path}/split")
+    if not split.isEmpty():
+        pairs_across(split, similarity).write.parquet(f"{path}/across")
+        roots = connected_components(roots.union(similar_pairs(spark.read.parquet(f"{path}/across"), places, similarity)))
     classes = sets.join(roots, sets["doc_id"] == roots["node"], "left").select("set_key", "n_shingles", F.coalesce("low", "doc_id").alias("component_id"))
     return sketches.select("doc_id", "n_shingles", "set_key").join(classes, ["set_key", "n_shingles"]).select("doc_id", "n_shingles", "component_id")
 

@@ -86,6 +86,22 @@ def test_near_duplicate_groups_match_all_pairs(documents, texts, size):
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(sets[i]), root[i]) for i in texts}
 
 
+def test_edited_copies_join_their_original_however_many_there_are(spark):
+    pick = random.Random(7)
+    original = [f"w{i}" for i in range(200)]
+    copies = []
+    for i in range(3000):  # similarity 0.818 to the original, about 0.68 to each other
+        changed = set(pick.sample(range(200), 20))
+        copies.append(" ".join(f"c{i}x{k}" if k in changed else w for k, w in enumerate(original)))
+    # Pages of one form, each with similarity 0.7 to the others, and one further copy of a single page.
+    form = [f"f{i}" for i in range(165)]
+    pages = [" ".join(form + [f"p{i}x{k}" for k in range(35)]) for i in range(1000)]
+    rows = [*enumerate(copies), (5000, " ".join(original)), *enumerate(pages, 10_000), (20_000, pages[500] + " more")]
+    found = by_id(near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 1))
+    expected = {i: 0 if i <= 5000 else 10_500 if i == 20_000 else i for i, _ in rows}
+    assert {i: row.component_id for i, row in found.items()} == expected
+
+
 def test_lines_similar_to_earlier_ones_go(documents, texts):
     earlier, expected = [], {}
     for i in sorted(texts):
