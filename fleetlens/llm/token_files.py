@@ -32,8 +32,8 @@ from fleetlens.session import scratch_path
 MANIFEST_SCHEMA = "name string, first_id long, last_id long, n_docs long, n_tokens long, id_bytes int"
 # Encoded words one Python worker remembers; a cache only.
 REMEMBERED_WORDS = 400_000
-# Lower-case letters of ASCII and Latin-1 (\xdf to \xff without \xf7), then other ASCII characters up to the end of the word.
-_PLAIN_WORD = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([^a-z\x80-\xff][\x00-\x7f]*)?")
+# Lower-case letters of ASCII and Latin-1 (\xdf to \xff without \xf7), then ASCII characters up to the end of the word, of which the first is no letter.
+_PLAIN_WORD = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([^A-Za-z\x80-\xff][\x00-\x7f]*)?")
 
 _SLOT = np.dtype([("fingerprint", np.uint32), ("n_tokens", np.uint32), ("start", np.uint64)])
 _BITS = np.dtype([("word", np.uint64), ("before", np.uint64)])

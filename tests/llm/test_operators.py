@@ -190,6 +190,17 @@ def test_token_files_give_back_the_ids_of_every_key(spark, documents, texts):
         start += len(ids)
 
 
+@needs_tokenizers
+def test_words_keep_their_ids_beside_special_tokens():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    values = ["iPhone <|", "a<|b camelCase getHTTPResponse(fooBar) x.Y naïveTé 3D", "if (a <| b) myValue += otherValue2Go;"]
+    encoder = token_files._Encoder(file, word_by_word=True)
+    expected = [x.ids for x in Tokenizer.from_file(file).encode_batch(values, add_special_tokens=False)]
+    assert encoder.encode([v.encode() for v in values]) == [encoder.pack(ids) for ids in expected]
+
+
 def test_hash_gives_each_key_its_own_slot():
     keys = np.random.default_rng(3).integers(0, 2**63, 20_000).astype(np.uint64)
     assert sorted(token_files.hash_slots(*token_files.build_hash(keys), keys).tolist()) == list(range(len(keys)))
