@@ -5,7 +5,9 @@ menus, page headers and footers, sidebars, forms, adverts, notices or reader
 comments, and blocks made of links, are no content; long blocks with the usual
 share of function words are content. The second pass gives each block left open
 (headings, short or unusual paragraphs) the label of its nearest decided
-neighbour in the same part of the page.
+neighbour in the same part of the page. Class names also describe layouts, so an
+article inside an element that only its name excludes is content again, except
+among reader comments, related articles and adverts.
 """
 
 from __future__ import annotations
@@ -38,19 +40,23 @@ _NO_CONTENT = frozenset("head nav footer aside form menu button dialog".split())
 _MAIN = frozenset(("article", "main"))
 _PAGE = _MAIN | {"html", "body"}
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+# Names like "no-sidebar" or "content-sidebar-wrap" tell what stands beside the content.
 _NAMED_NO_CONTENT = re.compile(
-    r"(?:^|[\s\"'_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|comments?|disqus|"
+    r"(?:^|[\s\"'_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?!(?<=\bcontent[_-])sidebar)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|comments?|disqus|"
     r"sidebar|side-bar|related|share|sharing|social|breadcrumbs?|nav|navbar|navigation|menu|footer|masthead|complementary|contentinfo)(?=$|[\s\"'_-])",
     re.IGNORECASE,
 )
+_NAMED_OTHER_TEXTS = re.compile(r"(?:^|[\s\"'_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|comments?|disqus|related)(?=$|[\s\"'_-])", re.IGNORECASE)
 _STOP_WORDS = frozenset(STOP_WORDS)
+# How an element is excluded: not at all, up to an article inside it, or with all it holds.
+_NOT, _AROUND, _WHOLLY = range(3)
 
 
 @dataclass(slots=True)
 class _Block:
     part: int  # the innermost article or excluded element that holds it
     in_main: bool
-    excluded: bool
+    excluded: int
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -59,16 +65,19 @@ class _Block:
         return " ".join((html.unescape(text) if "&" in text else text).split())
 
 
-def _excludes(tag: str, attributes: str, in_main: bool) -> bool:
+def _excludes(tag: str, attributes: str, in_main: bool) -> int:
     if tag in _NO_CONTENT or tag == "header" and not in_main:
-        return True
-    return bool(attributes) and tag not in _PAGE and any(_NAMED_NO_CONTENT.search(n) for n in _NAMES.findall(attributes))
+        return _WHOLLY
+    names = [n for n in _NAMES.findall(attributes) if _NAMED_NO_CONTENT.search(n)] if attributes and tag not in _PAGE else []
+    if not names:
+        return _NOT
+    return _WHOLLY if any(map(_NAMED_OTHER_TEXTS.search, names)) else _AROUND
 
 
 def _blocks(page: str) -> Iterator[_Block]:
     """Blocks of a page in order. Elements that are never closed end with the element around them."""
     stack: list[tuple[str, _Block]] = []
-    block, at, parts, links = _Block(0, False, False), 0, 0, 0
+    block, at, parts, links = _Block(0, False, _NOT), 0, 0, 0
     for found in _MARKUP.finditer(page):
         if text := page[at : found.start()]:
             block.pieces.append(text)
@@ -91,12 +100,13 @@ def _blocks(page: str) -> Iterator[_Block]:
                 after = _Block(around.part, around.in_main, around.excluded)
                 del stack[open_:]
         elif tag not in _EMPTY:
-            main, excludes = tag in _MAIN, not block.excluded and _excludes(tag, found["attributes"], block.in_main)
-            if tag != "p" or excludes:
+            main, around = tag in _MAIN, _NOT if tag in _MAIN and block.excluded == _AROUND else block.excluded
+            excluded = around if around == _WHOLLY else max(around, _excludes(tag, found["attributes"], block.in_main))
+            if tag != "p" or excluded > around:
                 stack.append((tag, block))
-            if main or excludes:
+            if main or excluded > around:
                 parts += 1
-                after = _Block(parts, main or block.in_main, excludes or block.excluded)
+                after = _Block(parts, main or block.in_main, excluded)
         block = after
     block.pieces.append(page[at:])
     yield block

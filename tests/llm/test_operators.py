@@ -229,6 +229,21 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert [(r.text, r.n_chars) for r in found] == [(text, len(text)), ("", 0), ("", 0)]
 
 
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "with-sidebar", "no-sidebar", "site sticky-footer", "nav-wrapper", "no-comments"])
+def test_articles_stay_in_wrappers_named_after_their_layout(name):
+    long = "this is the text of an article that goes on for a while and says what it has to say and more"
+    comments = f"<div class='comments-area'><article><p>a comment: {long}</p></article></div>"
+    aside = f"<div class='sidebar'><p>beside: {long}</p></div><nav><article>{long}</article></nav>"
+    page = f"<body><div class='{name}'><article><p>{long}</p>{comments}</article>{aside}</div></body>"
+    assert html_text.main_text(page) == long
+
+
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "has-sidebar", "no-sidebar"])
+def test_pages_without_an_article_keep_their_text_in_such_wrappers(name):
+    long = "this is the text of a page that goes on for a while and says what it has to say and more"
+    assert html_text.main_text(f"<div class={name}><div><p>{long}</p></div><div class='sidebar'><p>{long}</p></div></div>") == long
+
+
 def test_empty_tables_give_empty_results(spark, documents):
     none = documents.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
