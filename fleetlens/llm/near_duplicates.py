@@ -23,15 +23,15 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import shared
 from fleetlens.llm.components import connected_components
-from fleetlens.llm.sets import pairs_across, similar_pairs
+from fleetlens.llm.sets import pairs_across, similar_pairs, stored
 from fleetlens.llm.words import mix, slices, texts, windows, word_hashes
 from fleetlens.session import scratch_path
 
 HASHES = 128
 BAND_ROWS = 4  # two texts of similarity 0.8 share none of the 32 bands once in 20 million times
 NEIGHBOURS = 4
-# Standard errors below the expected agreement at which a signature still passes.
-SLACK = 4.0
+# Standard errors below the expected agreement at which a signature still passes; one pair of similarity 0.8 in 40 million does not.
+SLACK = 6.3
 
 
 def shingle_sets(column: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -100,6 +100,12 @@ def _met(one: np.ndarray, other: np.ndarray | None = None, band: np.ndarray | No
     return pa.RecordBatch.from_arrays(columns, ["one", "other", "band"])
 
 
+def _least_agreement(similarity: float) -> float:
+    """Share of equal signature bits that similar texts reach but for rare chance."""
+    agreement = (1 + similarity) / 2
+    return agreement - SLACK * (agreement * (1 - agreement) / HASHES) ** 0.5
+
+
 def _meet(least_agreement: float):
     """Pairs of neighbours in one band whose signature bits agree well enough; rows come sorted.
 
@@ -135,11 +141,12 @@ def _meet(least_agreement: float):
     return meet
 
 
-def _with_centre(large: DataFrame) -> DataFrame:
+def _with_centre(large: DataFrame, path: str) -> DataFrame:
     """Pairs of each text and the one in its band that meets most texts over all bands."""
-    met = large.join(large.groupBy("band").agg(F.count(F.lit(1)).alias("n")), "band").groupBy("doc_id").agg(F.sum("n").alias("n"))
+    sizes = stored(large.groupBy("band").agg(F.count(F.lit(1)).alias("n")), f"{path}/sizes")
+    met = large.join(sizes, "band").groupBy("doc_id").agg(F.sum("n").alias("n"))
     centres = large.join(met, "doc_id").groupBy("band").agg(F.max(F.struct("n", "doc_id"))["doc_id"].alias("centre"))
-    pairs = large.join(centres, "band").where("doc_id != centre")
+    pairs = large.join(stored(centres, f"{path}/centres"), "band").where("doc_id != centre")
     return pairs.select(F.least("doc_id", "centre").alias("one"), F.greatest("doc_id", "centre").alias("other"))
 
 
@@ -161,23 +168,21 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, similari
     nodes = sketches.where("n_shingles > 0").join(sets.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     following = F.expr("bands[(i + 1) % size(bands)]").alias("following")
     bands = nodes.select("doc_id", "bits0", "bits1", "bands", F.posexplode("bands").alias("i", "band")).select("band", following, "doc_id", "bits0", "bits1")
-    agreement = (1 + similarity) / 2
-    agreement -= SLACK * (agreement * (1 - agreement) / HASHES) ** 0.5
     ordered = bands.repartitionByRange("band", "following").sortWithinPartitions("band", "following", "doc_id")
-    ordered.mapInArrow(_meet(agreement), "one long, other long, band long").distinct().write.parquet(f"{path}/met")
+    ordered.mapInArrow(_meet(_least_agreement(similarity)), "one long, other long, band long").distinct().write.parquet(f"{path}/met")
     met = spark.read.parquet(f"{path}/met")
     large = met.where("band is not null").select(F.col("one").alias("doc_id"), "band")
-    met.where("band is null").select("one", "other").union(_with_centre(large)).distinct().write.parquet(f"{path}/pairs")
+    met.where("band is null").select("one", "other").union(_with_centre(large, path)).distinct().write.parquet(f"{path}/pairs")
 
     places = nodes.select("doc_id", "file", "start", F.col("n_shingles").alias("size"))
     roots = connected_components(similar_pairs(spark.read.parquet(f"{path}/pairs"), places, similarity))
     grouped = large.join(roots, large["doc_id"] == roots["node"], "left").select("doc_id", "band", F.coalesce("low", "doc_id").alias("root"))
     split = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    grouped.join(split, "band", "left_semi").select("doc_id", "root").distinct().join(places, "doc_id").write.parquet(f"{path}/split")
+    grouped.join(stored(split, f"{path}/split_bands"), "band", "left_semi").select("doc_id", "root").distinct().join(places, "doc_id").write.parquet(f"{path}/split")
     split = spark.read.parquet(f"{path}/split")
     if not split.isEmpty():
-        pairs_across(split, similarity).write.parquet(f"{path}/across")
-        roots = connected_components(roots.union(similar_pairs(spark.read.parquet(f"{path}/across"), places, similarity)))
+        across = stored(pairs_across(split, similarity, f"{path}/exact"), f"{path}/across")
+        roots = connected_components(roots.union(similar_pairs(across, places, similarity)))
     classes = sets.join(roots, sets["doc_id"] == roots["node"], "left").select("set_key", "n_shingles", F.coalesce("low", "doc_id").alias("component_id"))
     return sketches.select("doc_id", "n_shingles", "set_key").join(classes, ["set_key", "n_shingles"]).select("doc_id", "n_shingles", "component_id")
 

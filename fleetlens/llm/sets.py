@@ -76,17 +76,24 @@ def _prefixes(counts: np.ndarray, similarity: float):
     return prefixes
 
 
-def pairs_across(sets: DataFrame, similarity: float) -> DataFrame:
+def stored(frame: DataFrame, path: str) -> DataFrame:
+    """The frame, written and read again, so that joins deal it anew and can split frequent keys."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
+def pairs_across(sets: DataFrame, similarity: float, path: str) -> DataFrame:
     """All pairs (``one``, ``other``) with different ``root`` that may be so similar, and some that are not.
 
     ``sets`` has ``doc_id``, ``root`` and the place of the stored members: ``file``,
     ``start`` and ``size``. Of each member's sets, those of its most frequent root
-    meet only the others, so one large group costs no more than its size.
+    meet only the others, so one large group costs no more than its size. Steps are
+    stored under ``path``, a new folder.
     """
     counts, counted = np.zeros(COUNTERS, np.int64), sets.select("file", "start", "size").mapInArrow(_count, "counter long, n long")
     table = counted.groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     counts[table["counter"].to_numpy()] = table["n"].to_numpy()
-    prefixes = sets.mapInArrow(_prefixes(counts, similarity), "doc_id long, root long, size long, prefix array<long>")
+    prefixes = stored(sets.mapInArrow(_prefixes(counts, similarity), "doc_id long, root long, size long, prefix array<long>"), f"{path}/prefixes")
     members = prefixes.select("doc_id", "root", "size", F.posexplode("prefix").alias("at", "member"))
 
     # Similar sets share at least this part of their summed sizes, all of it from the first shared member on.
@@ -94,7 +101,8 @@ def pairs_across(sets: DataFrame, similarity: float) -> DataFrame:
     early = F.max(F.expr("size - at") >= 2 * part * F.col("size") - 1e-9).alias("early")
     roots = members.groupBy("member", "root").agg(F.count(F.lit(1)).alias("n"), early)
     most = roots.groupBy("member").agg(F.max(F.struct("n", "root"))["root"].alias("most"), F.count(F.lit(1)).alias("roots"), F.max("early").alias("early"))
-    members = members.join(most.where("roots > 1 and early").select("member", "most"), "member")
+    most = stored(most.where("roots > 1 and early").select("member", "most"), f"{path}/most")
+    members = stored(members.join(most, "member"), f"{path}/members")
     a, b = members.where("root != most").alias("a"), members.alias("b")
     shared_part = F.least(F.expr("a.size - a.at"), F.expr("b.size - b.at")) >= part * F.expr("a.size + b.size") - 1e-9
     alike = F.expr("least(a.size, b.size)") >= similarity * F.expr("greatest(a.size, b.size)") - 1e-9

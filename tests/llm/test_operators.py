@@ -102,6 +102,13 @@ def test_edited_copies_join_their_original_however_many_there_are(spark):
     assert {i: row.component_id for i, row in found.items()} == expected
 
 
+def test_signatures_lose_no_more_similar_pairs_than_bands():
+    n, differ = near_duplicates.HASHES, 0.1  # similarity 0.8 leaves a tenth of the bits unequal
+    most = math.floor(n * (1 - near_duplicates._least_agreement(0.8)))
+    lost = sum(math.comb(n, k) * differ**k * (1 - differ) ** (n - k) for k in range(most + 1, n + 1))
+    assert lost <= (1 - 0.8**near_duplicates.BAND_ROWS) ** (n // near_duplicates.BAND_ROWS)
+
+
 def test_lines_similar_to_earlier_ones_go(documents, texts):
     earlier, expected = [], {}
     for i in sorted(texts):
