@@ -1,9 +1,10 @@
 """SentencePiece encoding and decoding as a weighted finite-state transducer.
 
-The model file is compiled into a normaliser and a lexicon whose arcs read the
-characters of a piece and write its id; characters outside the vocabulary have
-an arc that writes their UTF-8 bytes. Composing this with a text gives a lattice,
-and the encoding is its path of least total weight (tropical semiring).
+The sentencepiece library normalises the text by the rules in the model file. The
+pieces are compiled into a lexicon whose arcs read the characters of a piece and
+write its id; characters outside the vocabulary have an arc that writes their UTF-8
+bytes. Composing this with a normalised text gives a lattice, and the encoding is
+its path of least total weight (tropical semiring).
 
 For unigram models an arc weighs the negative score of its piece. For byte-pair
 models, what counts is the order of merges, which scores along a path cannot say.
