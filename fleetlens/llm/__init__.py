@@ -14,6 +14,9 @@ runs it over a folder of tables:
 * ``html_text`` -- main text of web pages.
 * ``decontamination`` -- passages shared with benchmark items.
 * ``line_duplicates`` -- near-repeated lines.
+* ``url_rules`` -- allow and block lists for URLs.
+* ``phrases`` -- collocations of each language.
+* ``vector_codes`` -- vectors compressed to the entries of learned codebooks.
 
 Shared tools: ``words`` (word hashes and rolling windows), ``shared`` (files in
 shared storage), ``chunks`` (documents in numbered chunks and counting of

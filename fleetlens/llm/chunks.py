@@ -15,14 +15,18 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetlens.llm import shared
 from fleetlens.session import scratch_path
 
-ROWS_PER_CHUNK = 2048
+# A chunk ends with the document that fills it, so its memory follows its text.
+TEXT_PER_CHUNK = 4 << 20
+ROWS_PER_CHUNK = 1 << 16
 # Bytes of text whose hashes one bucket gets, about 2 million words.
 TEXT_PER_BUCKET = 12 << 20
 
@@ -36,11 +40,30 @@ class Chunks:
     buckets: int
 
 
-def in_chunks(documents: DataFrame, name: str) -> Chunks:
+def _row_numbers(text_per_chunk: int) -> Callable[[Column], Column]:
+    """Numbers for rows by the sizes of their texts: chunk times ``ROWS_PER_CHUNK``, plus the place in the chunk."""
+
+    @F.pandas_udf("long")
+    def number(sizes: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        chunk, rows, filled = TaskContext.get().partitionId() << 24, 0, 0
+        for batch in sizes:
+            numbers = []
+            for size in batch.tolist():
+                if filled >= text_per_chunk or rows == ROWS_PER_CHUNK:
+                    chunk, rows, filled = chunk + 1, 0, 0
+                numbers.append(chunk * ROWS_PER_CHUNK + rows)
+                rows, filled = rows + 1, filled + size
+            yield pd.Series(numbers, dtype="int64")
+
+    return number
+
+
+def in_chunks(documents: DataFrame, name: str, text_per_chunk: int = TEXT_PER_CHUNK) -> Chunks:
     """Copy the documents' columns to shared storage, with new columns ``row`` and ``chunk``."""
     spark = documents.sparkSession
     path, size = scratch_path(spark, name), Observation()
-    numbered = documents.withColumn("row", F.monotonically_increasing_id()).withColumn("chunk", F.floor(F.col("row") / ROWS_PER_CHUNK))
+    text_size = F.coalesce(F.octet_length("text"), F.lit(0))
+    numbered = documents.withColumn("row", _row_numbers(text_per_chunk)(text_size)).withColumn("chunk", F.floor(F.col("row") / ROWS_PER_CHUNK))
     numbered.observe(size, F.sum(F.octet_length("text")).alias("bytes")).write.parquet(f"{path}/rows")
     return Chunks(spark.read.parquet(f"{path}/rows"), path, (size.get["bytes"] or 0) // TEXT_PER_BUCKET + 1)
 

@@ -50,6 +50,12 @@ def exists(uri: str) -> bool:
     return storage.get_file_info(path).type == fs.FileType.File
 
 
+def remove_folder(uri: str) -> None:
+    """Delete a folder of intermediate files; only for folders that the same run made."""
+    storage, path = _resolve(uri)
+    storage.delete_dir(path)
+
+
 def read_array(uri: str) -> np.ndarray:
     """An array file: memory-mapped where storage is mounted, else read whole."""
     storage, path = _resolve(uri)
