@@ -192,8 +192,16 @@ def collect_counters(snapshots: DataFrame, servers: DataFrame, watched: list[tup
     server's collection times, one window per series carries the previous
     reading, and a single projection yields the gauge value or the rate.
     """
-    times = collection_times(snapshots)
-    rows = select_counters(snapshots, servers, watched).filter(F.col("cntr_type").isin(GAUGE, PER_SECOND))
+    return _history(select_counters(snapshots, servers, watched).filter(F.col("cntr_type").isin(GAUGE, PER_SECOND)), collection_times(snapshots))
+
+
+def history_of_readings(readings: DataFrame) -> DataFrame:
+    """The collector's output for stored readings: watched ones, and one without a counter for each collection."""
+    return _history(readings.filter(F.col("counter_name").isNotNull()), collection_times(readings))
+
+
+def _history(rows: DataFrame, times: DataFrame) -> DataFrame:
+    """Gauge values and rates of watched readings at their servers' collection times."""
     w = Window.partitionBy(*SERIES).orderBy("collection_time")
     elapsed = whole_seconds_between("previous_time", "collection_time")
     is_rate = F.col("cntr_type") == PER_SECOND

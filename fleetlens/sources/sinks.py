@@ -91,28 +91,6 @@ def read_history(spark: SparkSession, target: str, columns: list[str], schema: S
     return spark.read.parquet(target).select(*columns)
 
 
-def latest_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The newest version of a versioned state table, or None before the first run."""
-    if not table_exists(spark, state_dir):
-        return None
-    versions = spark.read.parquet(state_dir)
-    newest = versions.agg(F.max("state_version")).first()[0]
-    return versions.filter(F.col("state_version") == newest).drop("state_version")
-
-
-def replace_snapshot(df: DataFrame, state_dir: str) -> None:
-    """Store ``df`` as the next version of a state table.
-
-    Each run writes a new ``state_version`` partition instead of overwriting
-    the one it read, so a failure mid-write leaves the previous state intact.
-    """
-    spark = df.sparkSession
-    current = 0
-    if table_exists(spark, state_dir):
-        current = spark.read.parquet(state_dir).agg(F.max("state_version")).first()[0] or 0
-    df.withColumn("state_version", F.lit(current + 1)).write.mode("append").partitionBy("state_version").parquet(state_dir)
-
-
 def newest_snapshot(df: DataFrame, group: list[str], time_col: str = "collection_time") -> DataFrame:
     """Rows at each group's newest time (the state the next run starts from)."""
     newest = df.groupBy(*group).agg(F.max(time_col).alias("_newest"))
