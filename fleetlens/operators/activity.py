@@ -122,19 +122,10 @@ def session_blockers(requests: DataFrame) -> DataFrame:
     )
 
 
-# One step of the chain walk over a snapshot's wait-for map ``m``. The
-# accumulator holds the chain so far, its last id and whether it stopped; the
-# next id is looked up once per step (bound through a one-element transform).
-_WALK_STEP = """(acc, i) -> CASE
-    WHEN acc.done THEN acc
-    ELSE transform(array(try_element_at(m, acc.last)), nx -> CASE
-      WHEN nx IS NULL OR nx = 0 OR nx = acc.last
-        THEN named_struct('chain', acc.chain, 'last', acc.last, 'done', true, 'cycle', false)
-      WHEN array_contains(acc.chain, nx)
-        THEN named_struct('chain', concat(acc.chain, array(nx)), 'last', nx, 'done', true, 'cycle', true)
-      ELSE named_struct('chain', concat(acc.chain, array(nx)), 'last', nx, 'done', false, 'cycle', false)
-    END)[0]
-  END"""
+# Doubles the paths in map ``m`` from session to the ids that follow it: each one goes on with the path of its last id.
+_DOUBLE = """aggregate(sequence(1, cast(ceil(log2(size(m) + 1)) AS int)), m, (paths, i) ->
+    transform_values(paths, (session, ids) ->
+      concat(ids, coalesce(try_element_at(paths, element_at(ids, -1)), cast(array() AS array<int>)))))"""
 
 
 def blocking_chains(requests: DataFrame) -> DataFrame:
@@ -146,47 +137,28 @@ def blocking_chains(requests: DataFrame) -> DataFrame:
     (``is_cycle``). ``head_blocker`` is the last id (NULL when unblocked or
     in a cycle) and ``depth`` the number of hops (0 when unblocked).
 
-    Plan: one shuffle groups each snapshot's sessions, and the wait-for
-    edges of its blocked ones (blocker neither 0 nor itself) into a map;
-    session ids are 16-bit on the server, so a snapshot holds at most 32,767
-    sessions. A blocked session's chain is walked inside that row with
-    ``aggregate`` over a sequence one longer than the map, which bounds any
-    chain; an unblocked session needs no walk. A lookup that misses the map
-    ends a chain exactly as an unblocked, self-blocked or request-less
-    blocker does. The results are exploded back to one row per session. No
-    Python and no driver-side loop; a snapshot is one task's work.
+    Plan: sessions that nobody or only they themselves block pass straight
+    through. The others of a snapshot are gathered in a map from session to
+    blocker; session ids are 16-bit on the server, so it holds at most 32,767.
+    Its paths double with every round, so even the longest chain takes 15. A
+    path that runs into a cycle goes round until the last round, and is
+    then cut after the first id that repeats.
     """
     edges = session_blockers(requests.dropDuplicates())
     blocked = (F.col("blocker") != 0) & (F.col("blocker") != F.col("session_id"))
-    graphs = edges.groupBy(*SNAP).agg(
-        F.collect_list(F.struct("session_id", "blocker")).alias("sessions"),
-        F.map_from_entries(F.collect_list(F.when(blocked, F.struct("session_id", "blocker")))).alias("m"),
-    )
-    walked = graphs.select(
-        *SNAP,
-        F.expr(
-            f"""transform(sessions, e -> named_struct(
-                  'session_id', e.session_id, 'blocker', e.blocker,
-                  'walk', CASE WHEN e.blocker = 0
-                    THEN named_struct('chain', array(e.session_id, e.blocker), 'last', e.blocker,
-                                      'done', true, 'cycle', false)
-                    ELSE aggregate(sequence(1, size(m) + 1),
-                                   named_struct('chain', array(e.session_id, e.blocker), 'last', e.blocker,
-                                                'done', false, 'cycle', false),
-                                   {_WALK_STEP}) END))"""
-        ).alias("rows"),
-    )
-    rows = walked.select(*SNAP, F.inline("rows"))
-    unblocked = F.col("blocker") == 0
-    return rows.select(
+    direct = edges.filter(~blocked).select(*SNAP, "session_id", F.array("session_id", "blocker").alias("chain"), F.lit(False).alias("is_cycle"))
+    entries = F.collect_list(F.struct("session_id", F.array("blocker")))
+    paths = edges.filter(blocked).groupBy(*SNAP).agg(F.map_from_entries(entries).alias("m")).select(*SNAP, F.explode(F.expr(_DOUBLE)).alias("session_id", "ids"))
+    whole = paths.select(*SNAP, "session_id", F.concat(F.array("session_id"), "ids").alias("whole")).withColumn("once", F.array_distinct("whole"))
+    followed = whole.select(*SNAP, "session_id", F.expr("slice(whole, 1, size(once) + 1)").alias("chain"), (F.size("once") < F.size("whole")).alias("is_cycle"))
+    blocker, last = F.element_at("chain", 2), F.element_at("chain", -1)
+    return direct.unionByName(followed).select(
         "server_id", "collection_time", "session_id",
-        F.col("blocker").alias("blocking_session_id"),
-        F.array_join(F.transform("walk.chain", lambda x: x.cast("string")), "==>").alias("block_chain"),
-        F.when(unblocked | F.col("walk.cycle"), F.lit(None).cast("int")).otherwise(F.col("walk.last")).alias(
-            "head_blocker"
-        ),
-        F.when(unblocked, F.lit(0)).otherwise(F.size("walk.chain") - 1).alias("depth"),
-        F.col("walk.cycle").alias("is_cycle"),
+        blocker.alias("blocking_session_id"),
+        F.array_join(F.transform("chain", lambda x: x.cast("string")), "==>").alias("block_chain"),
+        F.when((blocker != 0) & ~F.col("is_cycle"), last).alias("head_blocker"),
+        F.when(blocker == 0, 0).otherwise(F.size("chain") - 1).alias("depth"),
+        "is_cycle",
     )
 
 

@@ -1,12 +1,13 @@
-"""Fleet-level summaries: inventory by version and edition, daily server health."""
+"""Fleet-level summaries: inventory by version and edition, daily server health, sizes for a migration."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import day_of, major_version, name_key
 from fleetlens.operators import audit, counters
+from fleetlens.operators.trends import discrete_percentile
 
 
 def fleet_inventory_summary(servers: DataFrame, server_databases: DataFrame) -> DataFrame:
@@ -88,3 +89,30 @@ def server_health_daily(
         F.coalesce("blocked_observations", F.lit(0)).cast("long").alias("blocked_observations"),
         F.coalesce("failed_logins", F.lit(0)).cast("long").alias("failed_logins"),
     )
+
+
+def migration_sizing(servers: DataFrame, samples: DataFrame, history: DataFrame, file_intervals: DataFrame, file_stats: DataFrame) -> DataFrame:
+    """What each server needs on another machine: 95th percentiles of its load, memory and data.
+
+    Percentiles are exact: the least recorded value that 95 % of them don't exceed.
+    I/O rates are added up over a server's files first; times at which a
+    file's rate is unknown or negative (after a restart) are left out. Measures
+    without data are NULL. ``samples`` are parsed collector-log rows.
+    """
+    def named(column: str, name: str) -> Column:
+        return F.lower(column) == name.lower()
+
+    cpu = samples.filter(named("object_name", "Processor") & named("instance_name", "_Total") & named("counter_name", "% Processor Time"))
+    cpu = discrete_percentile(cpu.select(F.lower("machine_name").alias("_machine"), F.col("value").alias("cpu_p95")), ["_machine"], "cpu_p95", 95)
+    batches = history.filter(named("counter_name", "Batch Requests/sec") & (F.col("cntr_value") >= 0))
+    batches = discrete_percentile(batches.withColumnRenamed("cntr_value", "batch_requests_p95"), ["server_id"], "batch_requests_p95", 95)
+    memory = history.filter(named("counter_name", "Total Server Memory (KB)")).groupBy("server_id").agg(F.expr("max(cntr_value) div 1024").alias("memory_mb"))
+    known = F.min(F.coalesce("ios_per_sec", F.lit(-1)))
+    ios = file_intervals.groupBy("server_id", "collection_time").agg(F.sum("ios_per_sec").alias("ios_p95"), known.alias("_least")).filter("_least >= 0")
+    ios = discrete_percentile(ios, ["server_id"], "ios_p95", 95)
+    newest = file_stats.groupBy("server_id", "database_id", "file_id").agg(F.max_by("size_on_disk_bytes", "collection_time").alias("_bytes"))
+    data = newest.groupBy("server_id").agg(F.expr("sum(_bytes) div 1048576").alias("data_mb"))
+    sized = servers.select("server_id", "server_name", F.lower("server_name").alias("_machine")).join(cpu, "_machine", "left")
+    for measure in (batches, memory, ios, data):
+        sized = sized.join(measure, "server_id", "left")
+    return sized.select("server_id", "server_name", "cpu_p95", "batch_requests_p95", "memory_mb", "ios_p95", "data_mb")

@@ -270,3 +270,35 @@ def database_activity_daily(rates: DataFrame, gauges: DataFrame) -> DataFrame:
         F.max(F.when(F.col("_counter") == "percent log used", F.col("_v"))).alias("max_percent_log_used"),
         F.count(F.when(tx, F.col("_v"))).alias("transaction_readings"),
     )
+
+
+def discrete_percentile(values: DataFrame, group: list[str], value: str, percent: int) -> DataFrame:
+    """The least value of each group that at least ``percent`` percent of its values don't exceed; NULLs don't count.
+
+    Equal values are counted before the shuffle, and the running count needs no
+    more memory than a sorted partition.
+    """
+    counts = values.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*group)
+    reached = F.sum("_n").over(w.orderBy(value)) * 100 >= F.sum("_n").over(w) * percent
+    return counts.withColumn("_reached", reached).filter("_reached").groupBy(*group).agg(F.min(value).alias(value))
+
+
+def merge_signals(signals: DataFrame, gap: str = "15 minutes") -> DataFrame:
+    """Merge each server's signals that lie close together in time into incidents.
+
+    ``signals`` has server_id, kind, start_time and end_time. By start, a signal
+    joins the incident before it if it starts at most ``gap`` after the
+    latest end seen so far, which a running maximum carries along.
+    """
+    order = Window.partitionBy("server_id").orderBy("start_time", "end_time", "kind")
+    latest_end = F.max("end_time").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("start_time") > latest_end + F.expr(f"INTERVAL {gap}"), F.lit(True))
+    numbered = signals.withColumn("_begins", begins.cast("int")).withColumn("_incident", F.sum("_begins").over(order))
+    return numbered.groupBy("server_id", "_incident").agg(
+        F.min("start_time").alias("incident_start"),
+        F.max("end_time").alias("incident_end"),
+        F.count(F.lit(1)).alias("signals"),
+        F.array_sort(F.collect_set("kind")).alias("kinds"),
+        F.min(F.struct("start_time", "kind"))["kind"].alias("first_kind"),
+    ).drop("_incident")

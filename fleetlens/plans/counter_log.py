@@ -11,6 +11,7 @@ from fleetlens.functions import day_of
 from fleetlens.operators import counter_log as L
 from fleetlens.session import scratch_path
 from fleetlens.sources import sinks
+from fleetlens.sources.counter_log import read_counter_log
 from fleetlens.sources.tables import table
 
 DEFAULT_COUNTERS = ["Batch Requests/sec", "Forwarded Records/sec"]
@@ -63,6 +64,21 @@ def run_counter_log_ingest(spark: SparkSession, log: DataFrame, store: str) -> d
         parsed.unpersist()
 
 
+def run_counter_csv_load(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """Add the readings of a folder of wide CSV exports to ``store/samples``; return all stored samples.
+
+    Every value goes to the counter that heads its column in its own file. Cells
+    without a number are not readings. Equal readings are stored once, however they
+    are spread over files, columns and loads. Columns whose header is no
+    counter path go to ``store/quarantine``.
+    """
+    log = read_counter_log(spark, folder)
+    good, bad = L.parse_counter_log(log.filter(L.decimal_value("value").isNotNull()))
+    sinks.append_history(good.distinct(), f"{store}/samples", good.columns, "sample_time", "sample_date")
+    sinks.append_history(bad, f"{store}/quarantine", bad.columns, "sample_time", "sample_date")
+    return sinks.read_history(spark, f"{store}/samples", L.SAMPLE_COLUMNS, good.schema)
+
+
 def counter_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the collector log into a fresh store and return the stored samples."""
     store, log = scratch_path(spark, "counter_log_ingest"), table(spark, tables_dir, "counter_log")

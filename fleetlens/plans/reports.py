@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,12 @@ from fleetlens.operators import counters as C
 from fleetlens.operators import fileio as FIO
 from fleetlens.operators import fleet, trends, workload
 from fleetlens.plans import activity as activity_plans
+from fleetlens.plans import counter_log as counter_log_plans
 from fleetlens.plans import counters as counter_plans
 from fleetlens.plans import fileio as fileio_plans
 from fleetlens.session import scratch_path
 from fleetlens.sources.tables import table
+from fleetlens.streaming import windows
 
 # The export week the daily health grid covers by default.
 HEALTH_FIRST_DAY = "2026-03-02"
@@ -146,6 +150,32 @@ def server_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target).select(*health.columns)
 
 
+def incident_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything that can mark an incident: server_id, kind, start_time and end_time."""
+    bursts = windows.stream_failed_login_bursts(table(spark, tables_dir, "audit_events"))
+    signals = [
+        ("memory_pressure", memory_pressure_episodes(spark, tables_dir), "start_time", "end_time"),
+        ("blocking", blocking_incidents(spark, tables_dir), "start_time", "end_time"),
+        ("restart", server_restarts(spark, tables_dir), "estimated_start", "estimated_start"),
+        ("missed_collection", snapshot_gaps(spark, tables_dir), "gap_start", "gap_end"),
+        ("failed_logins", bursts, "first_time", "last_time"),
+    ]
+    rows = [df.select("server_id", F.lit(kind).alias("kind"), F.col(start).alias("start_time"), F.col(end).alias("end_time")) for kind, df, start, end in signals]
+    return reduce(DataFrame.union, rows)
+
+
+def incident_timeline(spark: SparkSession, tables_dir: str, gap: str = "15 minutes") -> DataFrame:
+    """Each server's incidents, from signals of five kinds that lie close together in time."""
+    return trends.merge_signals(incident_signals(spark, tables_dir), gap)
+
+
+def migration_sizing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.migration_sizing(
+        table(spark, tables_dir, "servers"), counter_log_plans.samples(spark, tables_dir), _history(spark, tables_dir),
+        fileio_plans.file_io_intervals(spark, tables_dir), table(spark, tables_dir, "file_stats"),
+    )
+
+
 # Reference SQL (DuckDB dialect).
 
 _SEC = "epoch_us({}) // 1000000"
@@ -396,3 +426,39 @@ SELECT server_id, database_name, CAST(collection_time AS DATE) AS day,
        count(v) FILTER (WHERE c = 'transactions/sec') AS transaction_readings
 FROM r GROUP BY ALL
 """
+
+INCIDENT_TIMELINE_SQL = f"""
+WITH s AS (
+  SELECT server_id, 'memory_pressure' AS kind, start_time AS s, end_time AS e FROM ({MEMORY_PRESSURE_EPISODES_SQL}) a
+  UNION ALL SELECT server_id, 'blocking', start_time, end_time FROM ({BLOCKING_INCIDENTS_SQL}) b
+  UNION ALL SELECT server_id, 'restart', estimated_start, estimated_start FROM ({SERVER_RESTARTS_SQL}) c
+  UNION ALL SELECT server_id, 'missed_collection', gap_start, gap_end FROM ({SNAPSHOT_GAPS_SQL}) d
+  UNION ALL
+  SELECT server_id, 'failed_logins', min(event_time), max(event_time) FROM (SELECT DISTINCT * FROM audit_events) f
+  WHERE upper(trim(action_group)) = 'FAILED_LOGIN_GROUP'
+  GROUP BY server_id, server_principal_name, epoch_us(event_time) // 300000000 HAVING count(*) >= 10),
+-- An incident starts where no earlier signal reaches to within the gap.
+b AS (SELECT *, NOT EXISTS (SELECT 1 FROM s p WHERE p.server_id = s.server_id AND p.s < s.s AND p.e + INTERVAL 15 MINUTE >= s.s) AS begins FROM s),
+i AS (SELECT s.*, (SELECT max(b.s) FROM b WHERE b.begins AND b.server_id = s.server_id AND b.s <= s.s) AS incident_start FROM s)
+SELECT server_id, incident_start, max(e) AS incident_end, count(*) AS signals,
+       list_sort(list(DISTINCT kind)) AS kinds, (list(kind ORDER BY s, kind))[1] AS first_kind
+FROM i GROUP BY server_id, incident_start
+"""
+
+MIGRATION_SIZING_SQL = f"""
+WITH history AS ({counter_plans.COUNTER_HISTORY_SQL}),
+io AS ({fileio_plans.FILE_IO_INTERVAL_COLLECTION_SQL}),
+cpu AS (SELECT lower(machine_name) AS m, quantile_disc(value, 0.95) AS v FROM ({counter_log_plans.COUNTER_LOG_INGEST_SQL}) l
+        WHERE object_name = 'Processor' AND instance_name = '_Total' AND counter_name = '% Processor Time' GROUP BY ALL),
+ios AS (SELECT server_id, sum(ios_per_sec) AS n FROM io GROUP BY server_id, collection_time
+        HAVING bool_and(coalesce(ios_per_sec >= 0, false))),
+f AS (SELECT server_id, arg_max(size_on_disk_bytes, collection_time) AS b FROM file_stats GROUP BY server_id, database_id, file_id)
+SELECT v.server_id, v.server_name, cpu.v AS cpu_p95,
+       (SELECT quantile_disc(cntr_value, 0.95) FROM history h
+        WHERE h.server_id = v.server_id AND lower(counter_name) = 'batch requests/sec' AND cntr_value >= 0) AS batch_requests_p95,
+       (SELECT max(cntr_value) // 1024 FROM history h
+        WHERE h.server_id = v.server_id AND lower(counter_name) = 'total server memory (kb)') AS memory_mb,
+       (SELECT CAST(quantile_disc(n, 0.95) AS BIGINT) FROM ios WHERE ios.server_id = v.server_id) AS ios_p95,
+       (SELECT CAST(sum(b) // 1048576 AS BIGINT) FROM f WHERE f.server_id = v.server_id) AS data_mb
+FROM servers v LEFT JOIN cpu ON cpu.m = lower(v.server_name)
+"""

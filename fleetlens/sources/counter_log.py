@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 # The first cell of every export's header line starts with this.
 HEADER_START = "(PDH-CSV"
-# Sample time text as the collector writes it.
-TIME_FORMAT = "MM/dd/yyyy HH:mm:ss.SSS"
+# Sample time text as the collector writes it, with three digits after the point or up to six.
+TIME_FORMAT = "MM/dd/yyyy HH:mm:ss.SSSSSS"
 
 
 def _cells(line: Column) -> Column:
@@ -32,8 +32,8 @@ def read_counter_log(spark: SparkSession, path: str, time_format: str = TIME_FOR
     """
     lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file")).filter(F.trim("value") != "")
     is_header = F.startswith(F.ltrim(F.replace("value", F.lit('"'), F.lit(""))), F.lit(HEADER_START))
-    headers = lines.filter(is_header).groupBy("file").agg(F.min("value").alias("header"))
-    header = F.coalesce("header", F.raise_error(F.concat(F.lit("no header line in "), F.col("file"))).cast("string"))
-    rows = lines.filter(~is_header).join(headers, "file", "left").select(_cells(header).alias("paths"), _cells(F.col("value")).alias("cells"))
+    headers = lines.filter(is_header).groupBy("file").agg(_cells(F.min("value")).alias("header"))
+    header = F.coalesce("header", F.raise_error(F.concat(F.lit("no header line in "), F.col("file"))).cast("array<string>"))
+    rows = lines.filter(~is_header).join(headers, "file", "left").select(header.alias("paths"), _cells(F.col("value")).alias("cells"))
     cells = F.arrays_zip(F.expr("slice(paths, 2, size(paths))").alias("path"), F.expr("slice(cells, 2, size(paths))").alias("value"))
     return rows.select(F.to_timestamp(F.col("cells")[0], time_format).alias("sample_time"), F.inline(cells).alias("path", "value"))
