@@ -25,21 +25,25 @@ def copy_table(df: DataFrame, target: str, fmt: str = "parquet") -> None:
     df.write.mode("errorifexists").format(fmt).save(target)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path``.
+def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if none has been written.
 
     Only a missing or empty folder counts as no table; any other read error
     (permissions, storage) is raised.
     """
     try:
-        spark.read.parquet(path)
-        return True
+        return spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
+            return None
         raise
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written at ``path``."""
+    return read_table(spark, path) is not None
+
+
 def append_history(
     df: DataFrame,
     target: str,
@@ -86,9 +90,8 @@ def read_history(spark: SparkSession, target: str, columns: list[str], schema: S
 
     Before anything was appended, the result is empty, with the columns of ``schema``.
     """
-    if not table_exists(spark, target):
-        return spark.createDataFrame([], schema).select(*columns)
-    return spark.read.parquet(target).select(*columns)
+    stored = read_table(spark, target)
+    return (spark.createDataFrame([], schema) if stored is None else stored).select(*columns)
 
 
 def newest_snapshot(df: DataFrame, group: list[str], time_col: str = "collection_time") -> DataFrame:
