@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm import shared
-from fleetlens.llm.chunks import Chunks, among, by_chunk, in_chunks
+from fleetlens.llm.chunks import TEXT_PER_BUCKET, Chunks, among, by_chunk, in_chunks
 from fleetlens.llm.words import mix, texts
 
 LONGEST = 3
@@ -31,7 +31,8 @@ LEAST = 10
 # Percentage of a phrase's occurrences in which a longer one may contain it.
 CONTAINED = 50
 FIRST = 2000
-TEXT_PER_INDEX = 16 << 20
+TEXT_PER_INDEX = 8 << 20
+TEXT_PER_TASK = 64 << 20
 # Phrases that make up at least one in so many words are looked up by broadcast: at most this many of each length.
 _COMMON = 1000
 _END = b"."
@@ -69,7 +70,7 @@ def phrases(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray,
     Each step extends all intervals to the left by the words before their places. A
     place whose word before ends a piece is left out from there on.
     """
-    places, interval = np.arange(len(words)), np.zeros(len(words), np.int64)
+    places, interval = np.arange(len(words), dtype=np.int32), np.zeros(len(words), np.int32)
     for length in range(1, longest + 1):
         before = words[places - 1]
         step = _stable_order(before)[np.count_nonzero(before == 0) :]
@@ -77,7 +78,7 @@ def phrases(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray,
         new = np.append(True, (before[1:] != before[:-1]) | (interval[1:] != interval[:-1]))[: len(places)]
         first = np.flatnonzero(new)
         yield length, places[first], np.diff(np.append(first, len(places)))
-        interval = np.cumsum(new)
+        interval = np.cumsum(new, dtype=np.int32)
 
 
 def _hashes(language: str, distinct: np.ndarray, words: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
@@ -119,11 +120,11 @@ def _find_frequent(chunks: Chunks, longest: int, least: int) -> None:
         entries = np.sort(np.concatenate(parts))
         first = np.flatnonzero(np.append(True, entries[1:] & ~mask != entries[:-1] & ~mask))
         frequent = entries[first[np.add.reduceat((entries & mask).astype(np.int64), first) >= least]] & ~mask
-        answers = [own[among(own, frequent)] | np.uint64(key[0].as_py() << 32) for own in (part & ~mask for part in parts)]
+        answers = [own[among(own, frequent)] for own in (part & ~mask for part in parts)]
         return pa.table({"chunk": rows["chunk"], "packed": pa.array([answer.tobytes() for answer in answers], pa.binary())})
 
     def store(key: tuple, rows: pa.Table) -> pa.Table:
-        found = np.sort(np.frombuffer(b"".join(rows["packed"].to_pylist()), np.uint64))
+        found = np.unique(np.frombuffer(b"".join(rows["packed"].to_pylist()), np.uint32))
         shared.write_array(f"{path}/frequent/{key[0].as_py()}.npy", found)
         return pa.table({"chunk": [key[0].as_py()]})
 
@@ -142,15 +143,14 @@ def count_phrases(documents: DataFrame, longest: int = LONGEST, least: int = LEA
     """
     chunks = in_chunks(documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text"), "phrases", TEXT_PER_INDEX)
     _find_frequent(chunks, longest, least)
-    path, buckets, mask = chunks.path, np.uint64(chunks.buckets), np.uint64((1 << least.bit_length()) - 1)
+    path, mask = chunks.path, np.uint32((1 << least.bit_length()) - 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, rows in by_chunk(batches):
             uri = f"{path}/frequent/{chunk}.npy"
-            frequent = shared.read_array(uri) if shared.exists(uri) else np.empty(0, np.uint64)
+            frequent = shared.read_array(uri) if shared.exists(uri) else np.empty(0, np.uint32)
             for language, numbers, words, length, places, counts, hashes in _listed(rows, longest):
-                keys = (hashes >> np.uint64(32)) % buckets << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF) & ~mask
-                chosen = among(keys, frequent)
+                chosen = among(hashes.astype(np.uint32) & ~mask, frequent)
                 places, counted = places[chosen], counts[chosen]
                 known = pa.array(list(numbers), pa.binary())
                 text = pc.binary_join_element_wise(*(known.take(pa.array(words[places + k])) for k in range(length)), b" ")
@@ -160,7 +160,9 @@ def count_phrases(documents: DataFrame, longest: int = LONGEST, least: int = LEA
                 columns = [pa.array([language] * len(sizes), pa.string()), text.cast(pa.string()), pa.array(sizes, pa.int32()), pa.array(counted, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "n"])
 
-    sent = chunks.rows.mapInArrow(send, "lang string, phrase string, size int, n long")
+    # A task takes several chunks, so that it sends the sums of many equal phrases.
+    tasks = chunks.rows.coalesce(chunks.buckets * TEXT_PER_BUCKET // TEXT_PER_TASK + 1)
+    sent = tasks.mapInArrow(send, "lang string, phrase string, size int, n long")
     sums = sent.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(f"n >= {least} or size = 0")
     sums.write.parquet(f"{path}/counts")
     return documents.sparkSession.read.parquet(f"{path}/counts")
