@@ -51,9 +51,10 @@ def exists(uri: str) -> bool:
 
 
 def remove_folder(uri: str) -> None:
-    """Delete a folder of intermediate files; only for folders that the same run made."""
+    """Delete a folder of intermediate files, if it was written; only for folders that the same run made."""
     storage, path = _resolve(uri)
-    storage.delete_dir(path)
+    if storage.get_file_info(path).type == fs.FileType.Directory:
+        storage.delete_dir(path)
 
 
 def read_array(uri: str) -> np.ndarray:
