@@ -8,6 +8,8 @@ written to a machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +56,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_noted: list[list[str]] = []
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/fleetlens/{name}/{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/fleetlens/{name}/{uuid.uuid4().hex}"
+    for paths in _noted:
+        paths.append(path)
+    return path
+
+
+@contextmanager
+def note_scratch_paths() -> Iterator[list[str]]:
+    """A list of the scratch folders handed out inside the block, for a caller that deletes them later."""
+    paths: list[str] = []
+    _noted.append(paths)
+    try:
+        yield paths
+    finally:
+        _noted[:] = [other for other in _noted if other is not paths]
