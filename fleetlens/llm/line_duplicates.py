@@ -15,12 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.llm import shared
-from fleetlens.llm.chunks import ROWS_PER_CHUNK, Chunks, by_chunk, in_chunks
+from fleetlens.llm.chunks import ROWS_PER_CHUNK, Chunks, by_chunk, find_repeated, in_chunks, is_repeated
 from fleetlens.llm.sets import similar_pairs
 from fleetlens.llm.words import mix, texts, windows, word_hashes
 
@@ -29,6 +30,7 @@ SIMILARITY = 0.8
 # Counters of how often runs occur; runs that share one are equally rare for the order, which stays exact.
 COUNTERS = 1 << 20
 _COUNTER_PARTS = 16
+SETS_PER_CHUNK = 1 << 16
 _PLACE = np.dtype([("row", np.int64), ("line", np.int64)])
 
 
@@ -112,6 +114,26 @@ def _signatures(counts_path: str, similarity: float):
     return sign
 
 
+def _repeated_runs(sets: Chunks) -> DataFrame:
+    """One row for each run in a set's prefix that another set's prefix may have too; most have no such run."""
+    path, buckets = sets.path, sets.buckets
+
+    def hashes_of(rows: pa.Table) -> np.ndarray:
+        return rows["prefix"].combine_chunks().flatten().to_numpy().view(np.uint64)
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, rows in by_chunk(batches):
+            hashes, lengths = hashes_of(rows), pc.list_value_length(rows["prefix"].combine_chunks()).to_numpy()
+            chosen = np.flatnonzero(is_repeated(path, "repeated", chunk, hashes, buckets, np.uint32))
+            own = np.repeat(np.arange(len(lengths)), lengths)[chosen]
+            at = chosen - (np.cumsum(lengths, dtype=np.int64) - lengths)[own]
+            table = rows.select(["set_key", "size", "bits0", "bits1", "place"]).take(pa.array(own))
+            yield from table.append_column("at", pa.array(at)).append_column("run", pa.array(hashes[chosen].view(np.int64))).to_batches()
+
+    find_repeated(sets, "repeated", lambda rows, _: (hashes_of(rows), None), np.uint32)
+    return sets.rows.mapInArrow(repeated, "set_key long, size long, bits0 long, bits1 long, place struct<doc_id:long,row:long,line:long>, at long, run long")
+
+
 def _similar_sizes(one: str, other: str, similarity: float) -> Column:
     """Whether two sets that share a run at given places in their orders may be similar enough."""
     a, b = F.col(f"{one}.size"), F.col(f"{other}.size")
@@ -195,15 +217,15 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY)
     schema = "doc_id long, row long, line long, set_key long, size long, bits0 long, bits1 long, prefix array<long>"
     lines = rows.mapInArrow(_signatures(_count_shingles(chunks), similarity), schema)
     first = F.min(F.struct(F.struct("doc_id", "row", "line").alias("place"), "size", "bits0", "bits1", "prefix")).alias("first")
-    lines.groupBy("set_key").agg(first).select("set_key", "first.*").write.parquet(f"{path}/first")
+    numbered = F.floor(F.monotonically_increasing_id() / SETS_PER_CHUNK).alias("chunk")
+    lines.groupBy("set_key").agg(first).select("set_key", "first.*", numbered).write.parquet(f"{path}/first")
     sets = spark.read.parquet(f"{path}/first")
 
-    runs = sets.select("set_key", "size", "bits0", "bits1", "place", F.posexplode("prefix").alias("at", "run"))
+    _repeated_runs(Chunks(sets, path, chunks.buckets)).write.parquet(f"{path}/runs")
+    runs = spark.read.parquet(f"{path}/runs")
     first = F.min(F.struct("place", "set_key", "size", "bits0", "bits1", "at")).alias("first")
     runs.groupBy("run").agg(first, F.count(F.lit(1)).alias("n")).where("n > 1").select("run", "first.*").write.parquet(f"{path}/shared_runs")
     earliest = spark.read.parquet(f"{path}/shared_runs")
-    runs.join(earliest.select("run"), "run", "left_semi").write.parquet(f"{path}/runs")
-    runs = spark.read.parquet(f"{path}/runs")
     _store_places(runs.select("place").distinct(), f"{path}/wanted")
     rows.mapInArrow(_store_sets(path), "set_key long, file string, start long, size long").write.parquet(f"{path}/places")
     stored = spark.read.parquet(f"{path}/places")
