@@ -1,6 +1,6 @@
 """Toxicity scores from a weighted lexicon learned from labelled documents.
 
-Texts are folded first: lower case, look-alike letters of other scripts and
+Texts are folded first: lower case, look-alike letters of other alphabets and
 digits or symbols standing for letters become plain letters. Terms are whole
 words and word beginnings that are much more frequent in toxic documents;
 phrases of two words around a term that are usual in clean documents are
@@ -34,7 +34,7 @@ CONFIDENCE = 2.9
 LEAST_ODDS = 3.5
 PREFIX_LENGTHS = range(4, 7)
 
-# Letters of other scripts that look like Latin ones, and digits and symbols written for letters.
+# Letters of other alphabets that look like Latin ones, and digits and symbols written for letters.
 _LOOKALIKES = dict(zip("аеорсухіјѕԁһԛԝвкмнтαεικνορτυχ", "aeopcyxijsdhqwbkmhtaeiknoptux", strict=True))
 _SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i"}
 _FOLDED = str.maketrans(_LOOKALIKES | {"​": "", "‌": "", "‍": "", "­": ""})
