@@ -27,6 +27,7 @@ AUDITED_GROUPS = [
 
 FAILED_LOGIN = "FAILED_LOGIN_GROUP"
 SUCCESSFUL_LOGIN = "SUCCESSFUL_LOGIN_GROUP"
+LOGOUT = "LOGOUT_GROUP"
 
 
 def group_key(col: str = "action_group") -> Column:
@@ -112,3 +113,75 @@ def logins_after_failures(events: DataFrame, lookback_hours: int = 24, threshold
             "last_failure", "same_client",
         )
     )
+
+
+def audit_sessions(events: DataFrame) -> DataFrame:
+    """What happened in each login session: who, from where, how long, which databases, which audited actions.
+
+    Servers reuse session ids. A session begins with a login, or with the first
+    record after a logout; records of one time belong together. So the latest login
+    up to a record and the latest logout before it name the record's session.
+    """
+    records = events.dropDuplicates().withColumn("_group", group_key())
+    time = F.unix_micros("event_time")
+    order = Window.partitionBy("server_id", "session_id").orderBy(time)
+    login, logout = F.col("_group") == SUCCESSFUL_LOGIN, F.col("_group") == LOGOUT
+    who = F.min(F.when(login, F.struct("server_principal_name", "client_ip")))
+    return (
+        records.withColumns({
+            "_login": F.max(F.when(login, time)).over(order.rangeBetween(Window.unboundedPreceding, 0)),
+            "_logout": F.max(F.when(logout, time)).over(order.rangeBetween(Window.unboundedPreceding, -1)),
+        })
+        .groupBy("server_id", "session_id", "_login", "_logout")
+        .agg(
+            F.min("event_time").alias("start_time"),
+            F.max("event_time").alias("end_time"),
+            who["server_principal_name"].alias("server_principal_name"),
+            who["client_ip"].alias("client_ip"),
+            (F.count_if(logout) > 0).alias("logged_out"),
+            F.count(F.lit(1)).alias("records"),
+            F.array_sort(F.collect_set(F.when(F.col("database_name") != "", F.col("database_name")))).alias("databases"),
+            F.count_if(F.col("statement") != "").alias("statements"),
+            F.count_if(F.col("_group").isin(AUDITED_GROUPS)).alias("audited_actions"),
+            F.count_if(~F.col("succeeded")).alias("failed_actions"),
+        )
+        .drop("_login", "_logout")
+    )
+
+
+def audit_trail_check(events: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """Signs of lost or altered records in each audit file: missing and reused numbers, times running backwards.
+
+    Files are checked in blocks of ``block`` numbers, so a file of any size is
+    spread over many tasks. What a block must know of the earlier ones, their last
+    number and latest time, comes from one row per block.
+    """
+    file, part = ["server_id", "file_name"], F.floor(F.col("sequence_number") / block).alias("_block")
+    earlier = Window.partitionBy(*file).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = events.groupBy(*file, part).agg(F.max("sequence_number").alias("_last"), F.max("event_time").alias("_latest"))
+    blocks = blocks.select(*file, "_block", F.max("_last").over(earlier).alias("_last"), F.max("_latest").over(earlier).alias("_latest"))
+    records = events.dropDuplicates().select("*", part).join(blocks, [*file, "_block"])
+
+    number = F.col("sequence_number")
+    order = Window.partitionBy(*file, "_block").orderBy("sequence_number")
+    latest = F.greatest("_latest", F.max("event_time").over(order.rangeBetween(Window.unboundedPreceding, -1)))
+    return (
+        records.withColumns({
+            "_missing": F.greatest(number - F.coalesce(F.lag(number).over(order), "_last") - 1, F.lit(0)),
+            "_again": (F.lag(number).over(order) == number) & ~F.coalesce(F.lag(number, 2).over(order) == number, F.lit(False)),
+            "_backwards": F.col("event_time") < latest,
+        })
+        .groupBy(*file)
+        .agg(
+            F.min(number).alias("first_sequence"),
+            F.max(number).alias("last_sequence"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.count(F.lit(1)).alias("records"),
+            F.sum("_missing").alias("missing"),
+            F.count_if(F.col("_missing") > 0).alias("gaps"),
+            F.max("_missing").alias("longest_gap"),
+            F.count_if("_again").alias("reused"),
+            F.count_if("_backwards").alias("backwards"),
+        )
+    )

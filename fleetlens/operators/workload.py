@@ -3,7 +3,7 @@ incidents and impact, long requests, logins and client connections."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import day_of, hour_start
@@ -241,3 +241,43 @@ def distinct_clients_approx(connections: DataFrame, sessions: DataFrame, rsd: fl
             F.approx_count_distinct("program_name", rsd).alias("programs"),
         )
     )
+
+
+def memory_pressure_causes(episodes: DataFrame, requests: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Programs and logins whose requests ran during each memory-pressure episode, with their reads and memory.
+
+    A request seen in several snapshots has one start; its latest row counts.
+    Requests and episodes meet on the day their overlap begins, so a busy
+    server is spread over as many groups as there are days.
+    """
+    users = sessions.filter("is_user_process").dropDuplicates(SNAP_SESSION).select(*SNAP_SESSION, "program_name", "login_name")
+    started = F.date_trunc("second", F.timestamp_micros(F.unix_micros("collection_time") - 1000 * F.col("total_elapsed_time")))
+    latest = F.struct("collection_time", "program_name", "login_name", "reads", "logical_reads", "granted_query_memory")
+    ran = (
+        requests.join(users, SNAP_SESSION)
+        .groupBy("server_id", "session_id", "request_id", started.alias("_started"))
+        .agg(F.max_by(latest, "collection_time").alias("_row"))
+        .select("server_id", "_started", "_row.*")
+    )
+
+    def days(start: str, end: str) -> Column:
+        return F.explode(F.sequence(day_of(start), day_of(end))).alias("_day")
+
+    episode = ["server_id", "instance_name", "start_time", "end_time"]
+    kb = F.sum("reads") * 8
+    return (
+        episodes.select(*episode, days("start_time", "end_time"))
+        .join(ran.select("*", days("_started", "collection_time")), ["server_id", "_day"])
+        .filter("_started <= end_time AND collection_time >= start_time")
+        .filter(F.col("_day") == day_of(F.greatest("_started", "start_time")))
+        .groupBy(*episode, "program_name", "login_name")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            kb.alias("reads_kb"),
+            (F.sum("logical_reads") * 8).alias("logical_reads_kb"),
+            (F.max("granted_query_memory") * 8).alias("max_granted_kb"),
+        )
+        .withColumn("reads_share", F.try_divide(
+            F.col("reads_kb").cast("double"), F.sum("reads_kb").over(Window.partitionBy(*episode)).cast("double")
+        ))
+    )

@@ -36,6 +36,12 @@ def memory_pressure_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.memory_pressure_episodes(_history(spark, tables_dir))
 
 
+def memory_pressure_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workload.memory_pressure_causes(
+        memory_pressure_episodes(spark, tables_dir), table(spark, tables_dir, "requests"), table(spark, tables_dir, "sessions")
+    )
+
+
 def counter_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.counter_anomaly_flags(_history(spark, tables_dir))
 
@@ -462,3 +468,18 @@ SELECT v.server_id, v.server_name, cpu.v AS cpu_p95,
        (SELECT CAST(sum(b) // 1048576 AS BIGINT) FROM f WHERE f.server_id = v.server_id) AS data_mb
 FROM servers v LEFT JOIN cpu ON cpu.m = lower(v.server_name)
 """
+
+MEMORY_PRESSURE_CAUSES_SQL = f"""
+WITH episodes AS ({MEMORY_PRESSURE_EPISODES_SQL}),
+r AS (SELECT DISTINCT r.*, s.program_name, s.login_name,
+             date_trunc('second', r.collection_time - to_milliseconds(r.total_elapsed_time)) AS started
+      FROM requests r JOIN sessions s USING (server_id, collection_time, session_id) WHERE s.is_user_process),
+latest AS (SELECT * FROM r QUALIFY row_number() OVER (
+           PARTITION BY server_id, session_id, request_id, started ORDER BY collection_time DESC) = 1),
+c AS (SELECT e.server_id, e.instance_name, e.start_time, e.end_time, program_name, login_name, count(*) AS requests,
+             CAST(8 * sum(reads) AS BIGINT) AS reads_kb, CAST(8 * sum(logical_reads) AS BIGINT) AS logical_reads_kb,
+             8 * max(granted_query_memory) AS max_granted_kb
+      FROM episodes e JOIN latest l ON l.server_id = e.server_id AND l.started <= e.end_time AND l.collection_time >= e.start_time
+      GROUP BY ALL)
+SELECT *, reads_kb / nullif(sum(reads_kb) OVER (PARTITION BY server_id, instance_name, start_time), 0) AS reads_share FROM c
+"""
