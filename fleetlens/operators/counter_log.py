@@ -96,10 +96,15 @@ def split_counter_paths(log: DataFrame) -> DataFrame:
 
 
 def parse_paths(log: DataFrame) -> DataFrame:
-    """Distinct log rows with their path parts (``_machine`` in upper case,
+    """Distinct log rows with their path parts."""
+    return with_path_parts(log.dropDuplicates())
+
+
+def with_path_parts(log: DataFrame) -> DataFrame:
+    """Log rows with the parts of their path (``_machine`` in upper case,
     ``_object``, ``_counter``, ``_instance``) and the ``_ok`` flag."""
     parts = split_path(F.col("path"))
-    return log.dropDuplicates().select(
+    return log.select(
         "*",
         F.upper(parts["machine_name"]).alias("_machine"),
         parts["object_name"].alias("_object"),
@@ -142,8 +147,27 @@ def split_parsed(parsed: DataFrame, raw_columns: list[str]) -> tuple[DataFrame,
     return samples, quarantine
 
 
-def rollup_counters(samples: DataFrame, interval_seconds: int = 3600) -> DataFrame:
-    """Minimum, maximum, average and count per machine, series and time bucket.
+def readings(log: DataFrame) -> DataFrame:
+    """Machine (upper case) and time of every row that counts in rollups, repeated rows included.
+
+    Without the de-duplication of ``parse_counter_log`` it needs no shuffle, which
+    is enough to find the first machine or the newest time.
+    """
+    parts = split_path(F.col("path"))
+    return log.filter(parts["ok"] & decimal_value("value").isNotNull()).select(
+        F.upper(parts["machine_name"]).alias("machine_name"), "sample_time"
+    )
+
+
+ROLLUP_KEY = ["machine_name", "aggregation_time", "object_name", "counter_name", "instance_name"]
+PARTIAL_SCHEMA = (
+    "machine_name string, aggregation_time timestamp, object_name string, counter_name string, instance_name string, "
+    "minimum_value double, maximum_value double, total_value double, sample_count long"
+)
+
+
+def partial_rollups(samples: DataFrame, interval_seconds: int = 3600) -> DataFrame:
+    """Minimum, maximum, sum and count per machine, series and time bucket: results that can be merged.
 
     Buckets are ``[k*interval, (k+1)*interval)`` from 1970-01-01 UTC; only
     non-NULL values count and a bucket without any is not emitted. Machine
@@ -164,12 +188,34 @@ def rollup_counters(samples: DataFrame, interval_seconds: int = 3600) -> DataFra
         .agg(
             F.min("value").alias("minimum_value"),
             F.max("value").alias("maximum_value"),
-            F.avg("value").alias("average_value"),
+            F.sum("value").alias("total_value"),
             F.count("value").alias("sample_count"),
         )
     )
 
 
+def _with_average(partials: DataFrame) -> DataFrame:
+    average = (F.col("total_value") / F.col("sample_count")).alias("average_value")
+    return partials.select(*[average if c == "average_value" else F.col(c) for c in ROLLUP_COLUMNS])
+
+
+def merge_rollups(partials: DataFrame) -> DataFrame:
+    """Rollups from partial ones of the same interval, whatever samples each part was made of."""
+    return _with_average(
+        partials.groupBy(*ROLLUP_KEY).agg(
+            F.min("minimum_value").alias("minimum_value"),
+            F.max("maximum_value").alias("maximum_value"),
+            F.sum("total_value").alias("total_value"),
+            F.sum("sample_count").alias("sample_count"),
+        )
+    )
+
+
+def rollup_counters(samples: DataFrame, interval_seconds: int = 3600) -> DataFrame:
+    """Minimum, maximum, average and count per machine, series and time bucket, as in ``partial_rollups``."""
+    return _with_average(partial_rollups(samples, interval_seconds))
+
+
 def profiles_frame(spark: SparkSession, profiles: list[tuple[str, str]] | None = None) -> DataFrame:
     schema = StructType([StructField("profile", StringType()), StructField("path_pattern", StringType())])
     return spark.createDataFrame(profiles or DEFAULT_PROFILES, schema)
@@ -259,29 +305,30 @@ def counter_ratio(
 ) -> DataFrame:
     """Ratio of two counters' bucket averages on the same machine and time.
 
-    Both sides are the instance-less rows of one counter; the join is on
-    machine and time, so machines never pair with each other. A zero
-    denominator gives NULL. ``as_written=True`` joins on time alone, like the
-    legacy report, so every machine pairs with every other.
+    Both sides are the instance-less rows of one counter. They meet in one
+    grouping by machine and time, so the rollups are read once and machines
+    never pair with each other. A zero denominator gives NULL.
+    ``as_written=True`` groups by time alone, like the legacy report, so every
+    machine pairs with every other.
     """
 
-    def side(obj: str, ctr: str, name: str) -> DataFrame:
-        return rollups.filter(
-            (F.lower("object_name") == obj.lower())
-            & (F.lower("counter_name") == ctr.lower())
-            & F.col("instance_name").isNull()
-        ).select("machine_name", "aggregation_time", F.col("average_value").alias(name))
-
-    num = side(*numerator, "_num")
-    den = side(*denominator, "_den")
-    if as_written:
-        den = den.drop("machine_name")
+    def values(obj: str, ctr: str) -> Column:
+        named = (F.lower("object_name") == obj.lower()) & (F.lower("counter_name") == ctr.lower())
+        return F.collect_list(F.when(named, F.struct("machine_name", "average_value")))
+
+    counters = [c.lower() for _, c in (numerator, denominator)]
+    sides = (
+        rollups.filter(F.col("instance_name").isNull() & F.lower("counter_name").isin(counters))
+        .groupBy("aggregation_time", *([] if as_written else [F.col("machine_name").alias("_machine")]))
+        .agg(values(*numerator).alias("_num"), values(*denominator).alias("_den"))
+    )
     return (
-        num.join(den, ["aggregation_time"] if as_written else ["machine_name", "aggregation_time"])
+        sides.select("aggregation_time", F.explode("_num").alias("_num"), "_den")
+        .select("aggregation_time", "_num", F.explode("_den").alias("_den"))
         .select(
-            "machine_name",
+            "_num.machine_name",
             "aggregation_time",
-            F.when(F.col("_den") == 0, F.lit(None).cast("double")).otherwise(F.col("_num") / F.col("_den")).alias("ratio"),
+            F.when(F.col("_den.average_value") != 0, F.col("_num.average_value") / F.col("_den.average_value")).alias("ratio"),
         )
         .orderBy("aggregation_time", "machine_name")
     )

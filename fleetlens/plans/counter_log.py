@@ -7,11 +7,11 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions import day_of
 from fleetlens.operators import counter_log as L
 from fleetlens.session import scratch_path
 from fleetlens.sources import sinks
 from fleetlens.sources.counter_log import read_counter_log
+from fleetlens.sources.runs import RunStore
 from fleetlens.sources.tables import table
 
 DEFAULT_COUNTERS = ["Batch Requests/sec", "Forwarded Records/sec"]
@@ -26,21 +26,18 @@ def rollups(spark: SparkSession, tables_dir: str, interval_seconds: int = 3600)
     return L.rollup_counters(samples(spark, tables_dir), interval_seconds)
 
 
-def first_machine(rollup_df: DataFrame) -> str | None:
-    """Default machine for the per-machine reports: the first name in order."""
-    return rollup_df.agg(F.min("machine_name")).first()[0]
+def first_machine(spark: SparkSession, tables_dir: str) -> str:
+    """Default machine for the per-machine reports: the first name in order, empty without any.
 
+    Only paths and values are read, so that the report itself rolls up one machine."""
+    return L.readings(table(spark, tables_dir, "counter_log")).agg(F.min("machine_name")).first()[0] or ""
 
-def first_day(rollup_df: DataFrame, machine: str) -> int | None:
-    """Default day of month for the day report: that of the machine's earliest bucket (UTC)."""
-    first = (
-        rollup_df.filter(F.lower("machine_name") == machine.lower())
-        .agg(F.min(F.unix_seconds("aggregation_time")))
-        .first()[0]
-    )
-    if first is None:
-        return None
-    return (datetime.date(1970, 1, 1) + datetime.timedelta(days=int(first // 86400))).day
+
+def first_day(spark: SparkSession, tables_dir: str, machine: str) -> int:
+    """Default day of month for the day report: that of the machine's earliest reading (UTC)."""
+    own = L.readings(table(spark, tables_dir, "counter_log")).filter(F.lower("machine_name") == machine.lower())
+    first = own.agg(F.min(F.unix_seconds("sample_time"))).first()[0] or 0
+    return (datetime.date(1970, 1, 1) + datetime.timedelta(days=first // 86400)).day
 
 
 def counter_path_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,12 +83,33 @@ def counter_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_history(spark, f"{store}/samples", L.SAMPLE_COLUMNS, L.parse_counter_log(log)[0].schema)
 
 
+def run_counter_log_rollup(spark: SparkSession, log: DataFrame, store: str, interval_seconds: int = 3600) -> DataFrame:
+    """Add a log to the rollups of a store, and return all of them.
+
+    A run rolls up only rows that the store has not seen and keeps the result in
+    a form that merges with those of other runs, partitioned by bucket date. Late,
+    split and repeated logs therefore give the rollups of a single run, and reports
+    read the small stored table instead of the logs.
+    """
+    runs = RunStore(spark, f"{store}/every_{interval_seconds}_seconds")
+    run = runs.begin()
+    runs.append(runs.not_stored(log, "log", "sample_time"), "log", run, "sample_time")
+    if sinks.table_exists(spark, f"{runs.path}/log"):  # an empty first log leaves no file
+        new, _ = L.split_parsed(L.with_path_parts(runs.of_run("log", run)), log.columns)
+        runs.append(L.partial_rollups(new, interval_seconds), "rollups", run, "aggregation_time")
+    runs.finish(run)
+    return stored_rollups(spark, store, interval_seconds)
+
+
+def stored_rollups(spark: SparkSession, store: str, interval_seconds: int = 3600) -> DataFrame:
+    """The rollups of all logs added to a store, as input for the reports in ``operators.counter_log``."""
+    stored = RunStore(spark, f"{store}/every_{interval_seconds}_seconds").finished("rollups")
+    return L.merge_rollups(spark.createDataFrame([], L.PARTIAL_SCHEMA) if stored is None else stored)
+
+
 def counter_log_rollup(spark: SparkSession, tables_dir: str, interval_seconds: int = 3600) -> DataFrame:
-    """Write the rollup table partitioned by bucket date and return it."""
-    store = scratch_path(spark, "counter_log_rollup")
-    out = rollups(spark, tables_dir, interval_seconds)
-    out.withColumn("bucket_date", day_of("aggregation_time")).write.partitionBy("bucket_date").parquet(store)
-    return spark.read.parquet(store).select(*L.ROLLUP_COLUMNS)
+    """Roll the log up into a fresh store and return the stored rollups."""
+    return run_counter_log_rollup(spark, table(spark, tables_dir, "counter_log"), scratch_path(spark, "counter_log_rollup"), interval_seconds)
 
 
 def counter_profile_match(spark: SparkSession, tables_dir: str, profiles=None) -> DataFrame:
@@ -105,14 +123,12 @@ def machine_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def machine_report(spark: SparkSession, tables_dir: str, machine: str | None = None) -> DataFrame:
-    r = rollups(spark, tables_dir)
-    return L.machine_report(r, machine or first_machine(r) or "")
+    return L.machine_report(rollups(spark, tables_dir), machine or first_machine(spark, tables_dir))
 
 
 def machine_day_report(spark: SparkSession, tables_dir: str, machine: str | None = None, day: int | None = None) -> DataFrame:
-    r = rollups(spark, tables_dir)
-    machine = machine or first_machine(r) or ""
-    return L.machine_day_report(r, machine, day or first_day(r, machine) or 1)
+    machine = machine or first_machine(spark, tables_dir)
+    return L.machine_day_report(rollups(spark, tables_dir), machine, day or first_day(spark, tables_dir, machine))
 
 
 def counter_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,13 +136,11 @@ def counter_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def counter_series(spark: SparkSession, tables_dir: str, machine: str | None = None, counters: list[str] | None = None) -> DataFrame:
-    r = rollups(spark, tables_dir)
-    return L.counter_series(r, machine or first_machine(r) or "", counters or DEFAULT_COUNTERS)
+    return L.counter_series(rollups(spark, tables_dir), machine or first_machine(spark, tables_dir), counters or DEFAULT_COUNTERS)
 
 
 def disk_read_throughput(spark: SparkSession, tables_dir: str, machine: str | None = None, instance: str = DEFAULT_DISK) -> DataFrame:
-    r = rollups(spark, tables_dir)
-    return L.disk_throughput(r, machine or first_machine(r) or "", instance)
+    return L.disk_throughput(rollups(spark, tables_dir), machine or first_machine(spark, tables_dir), instance)
 
 
 def disk_read_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +148,11 @@ def disk_read_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.latest_rollup(rollups(spark, tables_dir))
+    """Find the newest reading first, so that only the samples of its hour are rolled up."""
+    log = table(spark, tables_dir, "counter_log")
+    newest = L.readings(log).agg(F.max(F.unix_seconds("sample_time"))).first()[0] or 0
+    hour = datetime.datetime.fromtimestamp(newest // 3600 * 3600, datetime.UTC)
+    return L.latest_rollup(L.rollup_counters(L.parse_counter_log(log.filter(F.col("sample_time") >= F.lit(hour)))[0]))
 
 
 def rollup_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
