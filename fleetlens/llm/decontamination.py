@@ -3,13 +3,13 @@
 Every run of ten words of a benchmark item is a window. A window is represented
 by the smallest hash among its six runs of five words, and neighbouring windows
 mostly share it, so few fingerprints stand for a text. Two equal windows always
-have equal fingerprints: no shared span of ten words is missed. Where a
-document's fingerprint is also one of the benchmark's, the hit is extended by
-comparing the whole windows around it.
+have equal fingerprints: no shared span of ten words is missed. Fingerprints of
+documents and benchmark meet in a join, which extends each hit by comparing the
+whole windows around it.
 
-Benchmark fingerprints are built by Spark tasks and stored in blocks of bounded
-size; workers hold one block at a time, so neither the driver nor a worker needs
-memory for the whole benchmark.
+Few fingerprints of a corpus occur in a benchmark. Tasks know most others from a
+bitmap of bounded size and don't send them to the join. A benchmark too large for
+the bitmap makes the join larger, and changes no result.
 """
 
 from __future__ import annotations
@@ -18,25 +18,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import shared
-from fleetlens.llm.chunks import among
-from fleetlens.llm.words import covered, per_document, slices, texts, windows, word_hashes
+from fleetlens.llm.words import slices, texts, windows, word_hashes
 from fleetlens.session import scratch_path
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
-# Benchmark items per block: at 10,000 words each, about 160 MB of windows.
-ITEMS_PER_BLOCK = 1000
+# Largest bitmap of benchmark fingerprints that tasks get: 8 MB.
+MOST_BITS = 1 << 26
 
 # Lower-cases A-Z and turns every other ASCII byte that is no letter or digit into a space.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 
-HITS_SCHEMA = "doc_id long, n_words long, n_hit long, item_ids array<long>"
-
 
 def _words(text: bytes) -> list[bytes]:
     return text.translate(_FOLD).split()
@@ -54,78 +49,86 @@ def _fingerprints(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, n
     return starts, hashes, least
 
 
-_ENTRY = np.dtype([("hash", np.uint64), ("item", np.int64)])
-
+def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fingerprint, hash and size of every window of benchmark items; an item of fewer than ten words is one window."""
+    for batch in slices(batches):
+        values, counts = word_hashes(map(_words, texts(batch["text"])))
+        owner = np.repeat(batch["item_id"].to_numpy(), counts)
+        starts, hashes, least = _fingerprints(values, counts)
+        found = [(least, hashes, np.full(len(starts), WINDOW_WORDS), owner[starts])]
+        for size in np.unique(counts[(counts > 0) & (counts < WINDOW_WORDS)]).tolist():
+            starts, hashes = windows(values, counts, size)
+            whole = np.repeat(counts == size, counts)[starts]
+            found.append((hashes[whole], hashes[whole], np.full(whole.sum(), size), owner[starts[whole]]))
+        columns = [pa.array(np.concatenate(part).astype(np.int64)) for part in zip(*found, strict=True)]
+        yield pa.RecordBatch.from_arrays(columns, ["print", "window", "size", "item_id"])
 
-def _write_block(path: str):
-    """Store the windows of one block of items, sorted by hash, by number of words."""
 
-    def write(key: tuple, items: pa.Table) -> pa.Table:
-        ids = items["item_id"].to_numpy()
-        values, counts = word_hashes(map(_words, texts(items["text"].combine_chunks())))
-        owner = np.repeat(ids, counts)
-        starts, hashes, least = _fingerprints(values, counts)
-        name = f"{path}/{key[0].as_py()}"
-        shared.write_array(f"{name}.prints.npy", np.unique(least))
-        sizes = [WINDOW_WORDS, *np.unique(counts[(counts > 0) & (counts < WINDOW_WORDS)]).tolist()]
-        for k in sizes:
-            if k < WINDOW_WORDS:  # an item this short is one window
-                starts, hashes = windows(values, np.array(counts), k)
-                whole = np.repeat(counts == k, counts)[starts]
-                starts, hashes = starts[whole], hashes[whole]
-            entries = np.empty(len(starts), _ENTRY)
-            entries["hash"], entries["item"] = hashes, owner[starts]
-            shared.write_array(f"{name}.{k}.npy", np.unique(entries))
-        return pa.table({"name": [name], "sizes": [sizes]})
-
-    return write
-
-
-def _index(spark: SparkSession, benchmark: DataFrame) -> list[tuple[str, list[int]]]:
-    """Write the benchmark's windows in blocks; name and window sizes of each block."""
-    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna().distinct()
-    blocks = max(1, -(-items.count() // ITEMS_PER_BLOCK))
-    written = (
-        items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
-        .groupBy("block")
-        .applyInArrow(_write_block(scratch_path(spark, "benchmark")), "name string, sizes array<long>")
-    )
-    return [(row["name"], row["sizes"]) for row in written.collect()]
+def _bitmap(index: DataFrame) -> np.ndarray:
+    """Bits of all fingerprints of the benchmark, at most ``MOST_BITS``, by their lowest digits."""
+    bits = min(MOST_BITS, 1 << max(15, (16 * index.count()).bit_length()))
+    at = F.col("print").bitwiseAND(F.lit(bits - 1)) + 1
+    parts = index.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    bitmap = np.zeros((bits >> 15, 1 << 12), np.uint8)
+    for row in parts.collect():
+        bitmap[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bitmap.reshape(-1)
 
 
-def _hits(block: str, k: int, starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and item of every window that an item of the block has too."""
-    entries = shared.cached_array(f"{block}.{k}.npy")
-    first = np.searchsorted(entries["hash"], hashes, "left")
-    n = np.searchsorted(entries["hash"], hashes, "right") - first
-    which = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-    return np.repeat(starts, n), entries["item"][which]
+def _in_bitmap(bitmap: np.ndarray, prints: np.ndarray) -> np.ndarray:
+    at = prints & np.uint64(8 * len(bitmap) - 1)
+    return bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
-def _overlap(batch: pa.RecordBatch, blocks: list[tuple[str, list[int]]]) -> pa.RecordBatch:
-    """Words, hit words and items of every document of a batch."""
+def _document_windows(batch: pa.RecordBatch, sizes: list[int], bitmap: np.ndarray) -> pa.RecordBatch:
+    """Word count of each document, and its windows that may be the benchmark's."""
     values, counts = word_hashes(map(_words, texts(batch["text"])))
     starts, hashes, least = _fingerprints(values, counts)
-    new = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]])) if len(least) else np.empty(0, int)
-    runs = np.diff(np.append(new, len(least)))
-    hit = np.zeros(len(values), bool)
-    found = [np.empty((0, 2), np.int64)]
-    for name, sizes in blocks:
-        for k in sizes:
-            if k == WINDOW_WORDS:
-                near = np.repeat(among(least[new], shared.cached_array(f"{name}.prints.npy")), runs)
-                at, items = _hits(name, k, starts[near], hashes[near])
-            else:
-                at, items = _hits(name, k, *windows(values, counts, k))
-            if len(at):
-                hit |= covered(at, k, len(values))
-                document = np.searchsorted(np.cumsum(counts), at, "right")
-                found.append(np.unique(np.stack([document, items], axis=1), axis=0))
-    pairs = np.unique(np.concatenate(found), axis=0)
-    edges = np.searchsorted(pairs[:, 0], np.arange(batch.num_rows + 1)).astype(np.int32)
-    item_ids = pa.ListArray.from_arrays(pa.array(edges), pa.array(pairs[:, 1]))
-    columns = [batch["doc_id"], pa.array(counts), pa.array(per_document(hit, counts)), item_ids]
-    return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_hit", "item_ids"])
+    new = np.flatnonzero(np.append(True, least[1:] != least[:-1])[: len(least)])
+    near = np.repeat(_in_bitmap(bitmap, least[new]), np.diff(np.append(new, len(least))))
+    found = [(least[near], hashes[near], np.full(near.sum(), WINDOW_WORDS), starts[near])]
+    for size in sizes:
+        starts, hashes = windows(values, counts, size)
+        near = _in_bitmap(bitmap, hashes)
+        found.append((hashes[near], hashes[near], np.full(near.sum(), size), starts[near]))
+    parts = [np.concatenate(part).astype(np.int64) for part in zip(*found, strict=True)]
+    order = np.argsort(parts[3], kind="stable")
+    ends = np.cumsum(counts)
+    edges = np.searchsorted(parts[3][order], np.append(0, ends)).astype(np.int32)
+    rows = pa.StructArray.from_arrays([pa.array(part[order]) for part in parts], ["print", "window", "size", "start"])
+    columns = [batch["doc_id"], batch["text_key"], pa.array(counts), pa.ListArray.from_arrays(pa.array(edges), rows)]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_words", "windows"])
+
+
+def _covered_words(spans: str) -> Column:
+    """Number of words in the union of spans, sorted structs of start and end."""
+    start = F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("words"))
+
+    def add(total: Column, span: Column) -> Column:
+        end = F.greatest(total["end"], span["end"])
+        return F.struct(end.alias("end"), (total["words"] + end - F.greatest(total["end"], span["start"])).alias("words"))
+
+    return F.aggregate(F.array_sort(spans), start, add, lambda total: total["words"])
+
+
+def _find(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored rows of all documents with their candidate windows, and those windows that are the benchmark's."""
+    spark, path = documents.sparkSession, scratch_path(documents.sparkSession, "benchmark")
+    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna().distinct()
+    items.mapInArrow(_item_windows, "print long, window long, size long, item_id long").distinct().write.parquet(f"{path}/index")
+    index = spark.read.parquet(f"{path}/index")
+    sizes = [row["size"] for row in index.where(F.col("size") < WINDOW_WORDS).select("size").distinct().collect()]
+    bitmap = spark.sparkContext.broadcast(_bitmap(index))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_document_windows(batch, sizes, bitmap.value) for batch in slices(batches))
+
+    found = documents.select(F.col("doc_id").cast("long"), "text", F.md5(F.col("text").cast("binary")).alias("text_key")).mapInArrow(
+        search, "doc_id long, text_key string, n_words long, windows array<struct<print: long, window: long, size: long, start: long>>"
+    )
+    found.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/documents")
+    rows = spark.read.parquet(f"{path}/documents")
+    return rows, rows.select("row", "text_key", F.inline("windows")).join(index, ["print", "window", "size"])
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -136,22 +139,22 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     words; items without text or id are left out; repeated rows give repeated
     rows; an empty benchmark hits nothing. Other columns are ignored.
     """
-    blocks = _index(documents.sparkSession, benchmark)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_overlap(batch, blocks) for batch in slices(batches))
-
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, HITS_SCHEMA)
+    rows, found = _find(documents, benchmark)
+    span = F.struct("start", (F.col("start") + F.col("size")).alias("end"))
+    hits = found.groupBy("row").agg(F.collect_set(span).alias("spans"), F.collect_set("item_id").alias("items"))
+    return rows.join(hits.select("row", _covered_words("spans").alias("hit"), "items"), "row", "left").select(
+        "doc_id",
+        "n_words",
+        F.coalesce("hit", F.lit(0).cast("long")).alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<long>")).alias("item_ids"),
+    )
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no window with a benchmark item, all columns kept."""
-    blocks = _index(documents.sparkSession, benchmark)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.filter(pc.equal(_overlap(batch, blocks)["n_hit"], 0)) for batch in slices(batches))
-
-    return documents.mapInArrow(keep, documents.schema)
+    _, found = _find(documents, benchmark)
+    hit = found.select(F.col("text_key").alias("hit_key")).distinct()
+    return documents.join(hit, F.md5(F.col("text").cast("binary")) == F.col("hit_key"), "left_anti")
 
 
 def decontamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
