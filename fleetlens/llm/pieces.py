@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.words import slices
+from fleetlens.llm.words import LONGEST_REMEMBERED, slices
 
 SPACE = "▁"
 # Encoded words, and pairs of pieces, that one Python worker remembers; caches only.
@@ -140,9 +140,11 @@ class PieceTransducer:
         out = []
         for part in self.parts.findall(self.normalizer.Normalize(text)):
             if (ids := self.words.get(part)) is None:
-                if len(self.words) >= REMEMBERED_WORDS:
-                    self.words.clear()
-                ids = self.words[part] = self._encode_part(part)
+                ids = self._encode_part(part)
+                if len(part) <= LONGEST_REMEMBERED:
+                    if len(self.words) >= REMEMBERED_WORDS:
+                        self.words.clear()
+                    self.words[part] = ids
             out.append(ids)
         return np.frombuffer(b"".join(out), np.int32)
 

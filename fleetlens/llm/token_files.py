@@ -30,8 +30,9 @@ from fleetlens.llm.words import mix, slices, texts
 from fleetlens.session import scratch_path
 
 MANIFEST_SCHEMA = "name string, first_id long, last_id long, n_docs long, n_tokens long, id_bytes int"
-# Encoded words one Python worker remembers; a cache only.
+# Encoded words one Python worker remembers, and their bytes; a cache only.
 REMEMBERED_WORDS = 400_000
+REMEMBERED_BYTES = 32 << 20
 # Lower-case letters of ASCII and Latin-1 (\xdf to \xff without \xf7), then ASCII characters up to the end of the word, of which the first is no letter.
 _PLAIN_WORD = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([^A-Za-z\x80-\xff][\x00-\x7f]*)?")
 
@@ -90,6 +91,7 @@ class _Encoder:
         self.model, by_bytes = self.tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {code: by_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(0xDF, 0x100)}
         self.words: dict[bytes, bytes] = {}
+        self.held = 0  # bytes of the words remembered
 
     def pack(self, ids: list[int]) -> bytes:
         packed = array("H" if self.id_bytes == 2 else "I", ids)
@@ -127,9 +129,12 @@ class _Encoder:
             return self._encode(values)
         # Special tokens are found before letters are lower-cased, so texts that may hold one stay as they are.
         words = [(value if b"<|" in value else value.lower()).split() for value in values]
-        if len(self.words) > REMEMBERED_WORDS:
+        if len(self.words) > REMEMBERED_WORDS or self.held > REMEMBERED_BYTES:
             self.words.clear()
-        self._learn(set().union(*words).difference(self.words))
+            self.held = 0
+        new = set().union(*words).difference(self.words)
+        self.held += sum(map(len, new))
+        self._learn(new)
         return [b"".join(map(self.words.__getitem__, w)) for w in words]
 
 

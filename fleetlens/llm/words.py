@@ -11,6 +11,8 @@ import xxhash
 
 # Distinct words one Python worker remembers; a cache only, so any value is right.
 REMEMBERED_WORDS = 400_000
+# Longer words, such as whole texts in alphabets without spaces, are rarely met again.
+LONGEST_REMEMBERED = 64
 _BASE = 0x5851F42D4C957F2D  # odd, so powers have inverses modulo 2**64
 
 
@@ -18,9 +20,11 @@ class _WordHashes(dict):
     """64-bit hash of each word seen so far."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = value
         return value
 
 
