@@ -95,7 +95,7 @@ def run_counter_log_rollup(spark: SparkSession, log: DataFrame, store: str, inte
     run = runs.begin()
     runs.append(runs.not_stored(log, "log", "sample_time"), "log", run, "sample_time")
     if sinks.table_exists(spark, f"{runs.path}/log"):  # an empty first log leaves no file
-        new, _ = L.split_parsed(L.with_path_parts(runs.of_run("log", run)), log.columns)
+        new, _ = L.split_parsed(L.with_path_parts(runs.of_run("log", run, log.schema)), log.columns)
         runs.append(L.partial_rollups(new, interval_seconds), "rollups", run, "aggregation_time")
     runs.finish(run)
     return stored_rollups(spark, store, interval_seconds)
