@@ -44,20 +44,18 @@ def ingest_snapshot(spark: SparkSession, view: str, path: str, servers: DataFram
     distinct accepted rows being the written ones. A file that lacks a declared
     column or stores another type is refused instead of being cast."""
     require_declared_schema(spark, view, path)
-    rows = read_snapshot(spark, view, path)
-    checked = classify_rows(rows, servers).cache()
-    try:
-        counts = checked.agg(
-            F.count(F.lit(1)).alias("read"), F.count_if(F.col("reject_reason").isNotNull()).alias("rejected")
-        ).first()
-        accepted = checked.filter(F.col("reject_reason").isNull()).drop("reject_reason").dropDuplicates()
+    checked = classify_rows(read_snapshot(spark, view, path), servers)
+    read, rejected = checked.agg(F.count(F.lit(1)), F.count_if(F.col("reject_reason").isNotNull())).first()
+    accepted, target = checked.filter(F.col("reject_reason").isNull()).drop("reject_reason"), f"{target_root}/{view}"
+    if sinks.table_exists(spark, target):
+        accepted = accepted.dropDuplicates()
         written = accepted.count()
-        sinks.append_history(accepted, f"{target_root}/{view}", accepted.columns, "collection_time")
+        sinks.append_history(accepted, target, accepted.columns, "collection_time")
+    else:
+        written = sinks.create_history(accepted, target, ["collection_time", "server_id"], read)
+    if rejected:
         rejected_rows = checked.filter(F.col("reject_reason").isNotNull())
         sinks.append_history(rejected_rows, f"{target_root}/quarantine/{view}", checked.columns, "collection_time")
-    finally:
-        checked.unpersist()
-    read, rejected = counts["read"], counts["rejected"]
     return (view, read, rejected, read - rejected - written, written)
 
 

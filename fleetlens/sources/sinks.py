@@ -85,6 +85,27 @@ def append_history(
         staged.unpersist()
 
 
+TASK_ROWS = 500_000
+
+
+def distinct_in_time(df: DataFrame, order: list[str], rows: int, date_col: str = "collection_date") -> DataFrame:
+    """Distinct rows with their date, sorted by ``order``, whose first column is the time.
+
+    Equal rows are neighbours in that order, so the one shuffle that brings each
+    stretch of time together for its file also brings repeats together. ``rows``,
+    the table's row count, sets the number of tasks, so that none grows with the table.
+    """
+    dated = df.withColumn(date_col, day_of(order[0])).repartitionByRange(rows // TASK_ROWS + 1, date_col, *order)
+    return dated.dropDuplicates().sortWithinPartitions(date_col, *order)
+
+
+def create_history(df: DataFrame, target: str, order: list[str], rows: int, date_col: str = "collection_date") -> int:
+    """Write the distinct rows of a table as a new history, partitioned by date; returns their number."""
+    distinct_in_time(df, order, rows, date_col).write.mode("append").partitionBy(date_col).parquet(target)
+    stored = read_table(df.sparkSession, target)
+    return 0 if stored is None else stored.count()
+
+
 def read_history(spark: SparkSession, target: str, columns: list[str], schema: StructType) -> DataFrame:
     """Read a history table back with its declared columns (partition column dropped).
 

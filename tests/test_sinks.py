@@ -51,6 +51,17 @@ def test_append_history_skips_stored_keys(spark):
     assert spark.read.parquet(target).count() == 2
 
 
+def test_new_history_shuffles_its_rows_once(spark):
+    df = spark.createDataFrame([(1, "2026-03-02 01:00:00"), (1, "2026-03-02 01:00:00"), (None, "2026-03-03 01:00:00")], "k int, t string")
+    df = df.withColumn("t", F.to_timestamp("t"))
+    plan = sinks.distinct_in_time(df, ["t", "k"], 2_000_000)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+    target = tempfile.mkdtemp(prefix="fleetlens-new-") + "/h"
+    assert sinks.create_history(df, target, ["t", "k"], 2_000_000) == 2
+    assert sinks.create_history(df.limit(0), f"{target}-empty", ["t", "k"], 0) == 0
+    assert rows_match(spark_rows(spark.read.parquet(target).select("k", "t")), spark_rows(df.distinct()))
+
+
 def test_table_copy_refuses_existing_target(spark):
     target = tempfile.mkdtemp(prefix="fleetlens-copy-") + "/copy"
     d = data_dir("sf0.01")
