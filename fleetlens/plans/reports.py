@@ -16,6 +16,7 @@ from fleetlens.plans import counter_log as counter_log_plans
 from fleetlens.plans import counters as counter_plans
 from fleetlens.plans import fileio as fileio_plans
 from fleetlens.session import scratch_path
+from fleetlens.sources.sinks import TASK_ROWS
 from fleetlens.sources.tables import table
 from fleetlens.streaming import windows
 
@@ -110,7 +111,10 @@ def login_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unencrypted_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return workload.unencrypted_connections(table(spark, tables_dir, "connections"), table(spark, tables_dir, "sessions"))
+    """Daily unencrypted connections; both tables are spread by session snapshot over tasks whose number follows their rows."""
+    connections, sessions = table(spark, tables_dir, "connections"), table(spark, tables_dir, "sessions")
+    tasks = max(connections.count(), sessions.count()) // TASK_ROWS + 1
+    return workload.unencrypted_connections(connections.repartition(tasks, *A.SNAP_SESSION), sessions.repartition(tasks, *A.SNAP_SESSION))
 
 
 def distinct_clients_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

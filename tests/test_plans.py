@@ -3,8 +3,12 @@ push filters and column pruning into the Parquet scans."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
+from fleetlens import schemas
 from fleetlens.plans import counter_log, counters, reports
 from tests.conftest import data_dir
 from tests.test_oracles import CASES
@@ -38,3 +42,12 @@ def test_watch_list_prunes_columns(spark, capsys):
     text = plan_text(counters.watched_counters(spark, data_dir("sf0.001")), capsys)
     scan = [line for line in text.splitlines() if "ReadSchema" in line and "instance_name" in line]
     assert scan and "registered_at" not in " ".join(scan)
+
+
+def test_connection_tasks_follow_rows(spark, capsys, monkeypatch, tmp_path):
+    for name in ("connections", "sessions"):
+        columns = [F.lit(1 if f.name == "server_id" else None).cast(f.dataType).alias(f.name) for f in schemas.TELEMETRY_TABLES[name]]
+        spark.range(25).select(columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(reports, "TASK_ROWS", 10, raising=False)
+    text = plan_text(reports.unencrypted_connections(spark, str(tmp_path)), capsys)
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", text) == ["3", "3"]
