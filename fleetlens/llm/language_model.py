@@ -120,19 +120,19 @@ class PairModel:
         before[starts], before_known[starts] = self.words(np.repeat(hashes[-1:], len(starts)))  # a text follows an end
         distinct, back = np.unique(np.concatenate([ids, before]), return_inverse=True)
         context = self.contexts(distinct)
-        own, first = context[back[: len(ids)]], context[back[len(ids) :]]
-        vocabulary = self.first_ids[-1]
-        seen = own["before"] - _discount(own["before"], self.word_discounts)
-        alone = seen / max(1, self._pairs()) + self.word_rest / (vocabulary + 1)
+        # Worked out once for each distinct word; tokens then take single numbers, not whole records.
+        seen = context["before"] - _discount(context["before"], self.word_discounts)
+        alone = seen / max(1, self._pairs()) + self.word_rest / (self.first_ids[-1] + 1)
+        one, two, three = self.pair_discounts
+        rest = one * context["once"] + two * context["twice"] + three * context["more"]
+        alone, first = alone[back[: len(ids)]], back[len(ids) :]
         pairs = _pair(before, ids)
         both = (ids >= 0) & (before >= 0)
         times = np.zeros(len(ids), np.int64)
         times[both] = self._find("pairs", self.pair_buckets(pairs[both], before_known[both]), pairs[both])[1]
-        one, two, three = self.pair_discounts
-        rest = one * first["once"] + two * first["twice"] + three * first["more"]
-        total = np.maximum(first["total"], 1)
-        together = (times - _discount(times, self.pair_discounts) + rest * alone) / total
-        return np.log10(np.where(first["total"] > 0, together, alone)), known
+        total = context["total"][first]
+        together = (times - _discount(times, self.pair_discounts) + rest[first] * alone) / np.maximum(total, 1)
+        return np.log10(np.where(total > 0, together, alone)), known
 
     def _pairs(self) -> int:
         return int(_mapped(f"{self.path}/distinct_pairs.npy")[0])
@@ -249,7 +249,7 @@ def score_texts(documents: DataFrame, model: PairModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, _BATCH_BYTES):
+        for batch in slices(batches):
             hashes, counts = _tokens(batch["text"])
             logs, known = model.log_probabilities(hashes, counts)
             base = np.log10((known + 1) / (model.tokens + model.first_ids[-1] + 1))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
+import numpy as np
 import pytest
 
-from fleetlens.llm import decontamination, pieces, token_files, words
+from fleetlens.llm import decontamination, language_model, pieces, token_files, words
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
@@ -46,3 +48,15 @@ def test_a_full_bitmap_loses_and_adds_nothing(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MOST_BITS", 1 << 15)
     assert sorted(map(str, decontamination.benchmark_hits(documents, benchmark).collect())) == expected
     assert sum("n_hit=0" not in row for row in expected) >= 2
+
+
+def test_scoring_memory_per_token(spark):
+    made_up = " ".join(f"w{i * i % 997}" for i in range(3000))
+    model = language_model.learn_pairs(spark.createDataFrame([(1, made_up)], "doc_id long, text string"))
+    hashes = np.tile(words.word_hashes([made_up.encode().split()])[0], 100)
+    tracemalloc.start()
+    try:
+        model.log_probabilities(hashes, np.full(100, 3000))
+        assert tracemalloc.get_traced_memory()[1] < 180 * len(hashes)
+    finally:
+        tracemalloc.stop()
