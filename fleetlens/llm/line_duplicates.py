@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from fleetlens.llm import shared
 from fleetlens.llm.chunks import ROWS_PER_CHUNK, Chunks, by_chunk, find_repeated, in_chunks, is_repeated
 from fleetlens.llm.sets import similar_pairs
-from fleetlens.llm.words import mix, texts, windows, word_hashes
+from fleetlens.llm.words import hashed_words, mix, texts, windows
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -34,19 +34,21 @@ SETS_PER_CHUNK = 1 << 16
 _PLACE = np.dtype([("row", np.int64), ("line", np.int64)])
 
 
-def _lines(rows: pa.Table) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
-    """Lines of each text, and row and number of every line of the chunk."""
-    lines = [text.split(b"\n") for text in texts(rows["text"].combine_chunks())]
-    n = np.array([len(x) for x in lines], np.int64)
-    return lines, np.repeat(np.arange(len(n)), n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+def _lines(rows: pa.Table) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """All lines of the chunk as one text, and row and number of each."""
+    own = texts(rows["text"].combine_chunks())
+    n = np.array([text.count(b"\n") + 1 for text in own], np.int64)
+    return b"\n".join(own), np.repeat(np.arange(len(n)), n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
 
 
-def _shingles(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+def _shingles(lines: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Line and hash of every run of five words; a shorter line is one run, an empty one has none."""
-    values, counts = word_hashes(line.split() for text in lines for line in text)
-    ends = np.cumsum(counts)
+    places, values = hashed_words(lines)
+    breaks = np.flatnonzero(np.frombuffer(lines, np.uint8) == ord("\n"))
+    ends = np.append(np.searchsorted(places, breaks), len(places))
+    counts = np.diff(ends, prepend=0)
     starts, hashes = windows(values, counts, SHINGLE_WORDS)
-    line = np.searchsorted(ends, starts, "right")
+    line = np.repeat(np.arange(len(counts)), counts)[starts]
     short = np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS))
     if len(short):
         n = counts[short]
@@ -57,6 +59,23 @@ def _shingles(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return line, hashes
 
 
+def _sets(line: np.ndarray, hashes: np.ndarray, rare: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of each line, ordered by ``rare`` (below 1,024) and then by hash."""
+    if not len(line):
+        return line, hashes
+    # One number sorts much faster than three. It has only the first bits of the hash; should these tie, all count.
+    bits = int(line.max() + 1).bit_length()
+    rare = np.asarray(rare, np.uint64)
+    keys = line.astype(np.uint64) << np.uint64(64 - bits) | rare << np.uint64(54 - bits) | hashes >> np.uint64(10 + bits)
+    order = np.argsort(keys)
+    first, whole = keys[order], hashes[order]
+    if np.any((first[1:] == first[:-1]) & (whole[1:] < whole[:-1])):
+        order = np.lexsort((hashes, keys))
+    line, hashes = line[order], hashes[order]
+    new = np.append(True, (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1]))
+    return line[new], hashes[new]
+
+
 def _count_shingles(chunks: Chunks) -> str:
     """Count the runs of the whole corpus in a table of fixed size, stored in parts."""
     path = f"{chunks.path}/counts"
@@ -86,10 +105,7 @@ def _signatures(counts_path: str, similarity: float):
         for _, rows in by_chunk(batches):
             lines, document, number = _lines(rows)
             line, hashes = _shingles(lines)
-            order = np.lexsort((hashes, line.astype(np.uint64) << np.uint64(10) | rare[(hashes % np.uint64(COUNTERS)).astype(np.int64)]))
-            line, hashes = line[order], hashes[order]
-            new = np.append(True, (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1]))[: len(line)]
-            line, hashes = line[new], hashes[new]
+            line, hashes = _sets(line, hashes, rare[(hashes % np.uint64(COUNTERS)).astype(np.int64)])
             if not len(line):
                 continue
             own, first, sizes = np.unique(line, return_index=True, return_counts=True)
@@ -187,11 +203,7 @@ def _store_sets(path: str):
                 continue
             distinct, back = np.unique(document, return_inverse=True)
             split = [text.split(b"\n") for text in texts(rows["text"].combine_chunks().take(pa.array(distinct)))]
-            line, hashes = _shingles([[split[d][n]] for d, n in zip(back.tolist(), number.tolist(), strict=True)])
-            order = np.lexsort((hashes, line))
-            line, hashes = line[order], hashes[order]
-            new = np.append(True, (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1]))
-            line, hashes = line[new], hashes[new]
+            line, hashes = _sets(*_shingles(b"\n".join(split[d][n] for d, n in zip(back.tolist(), number.tolist(), strict=True))))
             _, first, sizes = np.unique(line, return_index=True, return_counts=True)
             name = f"{path}/sets/{uuid.uuid4().hex}"
             with shared.new_file(name) as out:

@@ -14,6 +14,8 @@ REMEMBERED_WORDS = 400_000
 # Longer words, such as whole texts in alphabets without spaces, are rarely met again.
 LONGEST_REMEMBERED = 64
 _BASE = 0x5851F42D4C957F2D  # odd, so powers have inverses modulo 2**64
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 class _WordHashes(dict):
@@ -56,6 +58,26 @@ def word_hashes(documents: Iterable[list[bytes]]) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(parts) if parts else np.empty(0, np.uint64), np.array(counts, np.int64)
 
 
+def hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every word of a text, where white space is ASCII.
+
+    All words at once, eight bytes at a time, so no word becomes a Python object
+    unless it is long. The hashes are not those of ``word_hashes``.
+    """
+    space = _IS_SPACE[np.frombuffer(text, np.uint8)]
+    edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    hashes = mix(lengths.astype(np.uint64))
+    eight = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=(1,))
+    for done in range(0, LONGEST_REMEMBERED, 8):
+        left = np.flatnonzero((lengths > done) & (lengths <= LONGEST_REMEMBERED))
+        part = eight[starts[left] + done] & _FIRST_BYTES[np.minimum(lengths[left] - done, 8)]
+        hashes[left] = mix(hashes[left] + part)
+    for word in np.flatnonzero(lengths > LONGEST_REMEMBERED).tolist():
+        hashes[word] = xxhash.xxh3_64_intdigest(text[starts[word] : starts[word] + lengths[word]])
+    return starts, hashes
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit result (a bijection)."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
