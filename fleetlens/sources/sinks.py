@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -91,12 +91,16 @@ TASK_ROWS = 500_000
 def distinct_in_time(df: DataFrame, order: list[str], rows: int, date_col: str = "collection_date") -> DataFrame:
     """Distinct rows with their date, sorted by ``order``, whose first column is the time.
 
-    Equal rows are neighbours in that order, so the one shuffle that brings each
-    stretch of time together for its file also brings repeats together. ``rows``,
-    the table's row count, sets the number of tasks, so that none grows with the table.
+    The one shuffle that brings each stretch of time together for its file also brings
+    repeats together. One sort, by ``order`` and then all other columns, puts them side by
+    side, so a task holds its rows once. ``rows``, the table's row count, sets the number
+    of tasks, so that none grows with the table.
     """
     dated = df.withColumn(date_col, day_of(order[0])).repartitionByRange(rows // TASK_ROWS + 1, date_col, *order)
-    return dated.dropDuplicates().sortWithinPartitions(date_col, *order)
+    others = [c for c in df.columns if c not in order]
+    equal_rows = Window.partitionBy(date_col, *order, *others).orderBy(date_col)
+    distinct = dated.withColumn("_copy", F.row_number().over(equal_rows)).filter("_copy = 1").drop("_copy")
+    return distinct.sortWithinPartitions(date_col, *order)
 
 
 def create_history(df: DataFrame, target: str, order: list[str], rows: int, date_col: str = "collection_date") -> int:

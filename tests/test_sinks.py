@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import tempfile
 
 import pytest
@@ -62,6 +63,19 @@ def test_new_history_shuffles_its_rows_once(spark):
     assert rows_match(spark_rows(spark.read.parquet(target).select("k", "t")), spark_rows(df.distinct()))
 
 
+def test_new_history_holds_rows_in_one_sort(spark):
+    schema = "k int, t timestamp, name string, share double, parts array<struct<a int, b string>>"
+    time = datetime.datetime(2026, 3, 2, 1)
+    rows = [(1, time, "a", 0.5, [(1, "x")]), (1, time, "A", 0.5, [(1, "x")]), (1, time, "a", float("nan"), [(1, None)]),
+            (1, time, None, None, None), (1, None, "a", None, []), (None, None, None, None, None)]
+    df = spark.createDataFrame([*rows, *rows, rows[0]], schema)
+    history = sinks.distinct_in_time(df, ["t", "k"], 2_000_000)
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Sort ["), plan.count("Aggregate")) == (1, 0)
+    assert rows_match(spark_rows(history.select(df.columns)), spark_rows(df.distinct()))
+    assert history.count() == len(rows)
+
+
 def test_table_copy_refuses_existing_target(spark):
     target = tempfile.mkdtemp(prefix="fleetlens-copy-") + "/copy"
     d = data_dir("sf0.01")
